@@ -123,3 +123,18 @@ def key_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("present"), F.count("val").alias("non_null"))
     per_path = p.groupBy("path").agg(F.count(F.lit(1)).alias("posts"))
     return per_key.join(per_path, ["path"]).select("path", "key", "present", "non_null", "posts")
+
+
+def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank raw line: corrupt flag and typed fields of its object."""
+    lines = load_feed(spark, data_dir).where(~F.coalesce(F.col("value").rlike(r"^\s*$"), F.lit(True)))
+    v = msg.parsed(F.col("value"))
+    d = lines.withColumn("_v", v).withColumn("_obj", msg.is_object(F.col("value"), F.col("_v")))
+
+    def fld(path, typ):
+        return F.when(F.col("_obj"), msg.field(F.col("_v"), path, typ))
+
+    return d.select("path", "line_no", (~F.col("_obj")).alias("corrupt"),
+                    fld("$.id", "bigint").alias("id"), fld("$.created_at", "string").alias("created_at"),
+                    fld("$.lang", "string").alias("lang"), fld("$.user.id", "bigint").alias("user_id"),
+                    fld("$.user.statuses_count", "bigint").alias("statuses_count"))

@@ -68,14 +68,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | No
 
 
 # Options that make CSV a lossless text round trip: quotes escaped by
-# doubling, a null marker distinct from the empty string, no trimming,
-# and records that may span lines.
+# doubling, a null marker distinct from the empty string (which Spark
+# writes as ""), no trimming, and records that may span lines.
 CSV_ROUND_TRIP = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
