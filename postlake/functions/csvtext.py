@@ -14,7 +14,10 @@ from __future__ import annotations
 import csv
 import io
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 BOM = "﻿"
@@ -31,6 +34,9 @@ def parse_csv_bodies(df: DataFrame, columns: list[str], key: str = "file_id", bo
     """One row per record of every body: ``key``, ``record_no`` (1-based),
     ``n_fields`` and the named ``columns`` as strings, mapped by the file's
     header row (missing trailing fields are null, extra ones ignored)."""
+    # Ship this module's code with the task so Python workers need no
+    # installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     out_schema = f"{key} bigint, record_no int, n_fields int, " + ", ".join(f"`{c}` string" for c in columns)
 
     def parse(batches):

@@ -45,16 +45,36 @@ def has_non_null(v: Column, path: str) -> Column:
 
 
 def message_kind(value: Column, v: Column) -> Column:
-    """corrupt, post, delete, limit, warning or other."""
-    keys = F.json_object_keys(value)
-    obj = is_object(value, v)
-    kind = F.when(~is_single_json_value(value, v), F.lit(KIND_CORRUPT))
+    """corrupt, post, delete, limit, warning or other (for use on its own)."""
+    return _kind(is_single_json_value(value, v), F.json_object_keys(value), v)
+
+
+def _kind(single: Column, keys: Column, v: Column) -> Column:
+    obj = single & keys.isNotNull()
+    kind = F.when(~single, F.lit(KIND_CORRUPT))
     kind = kind.when(obj & has_non_null(v, "$.id"), F.lit(KIND_POST))
     for name in NOTICE_KINDS:
         kind = kind.when(obj & (F.size(keys) == 1) & (keys[0] == F.lit(name)), F.lit(name))
     return kind.otherwise(F.lit(KIND_OTHER))
 
 
+def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_v`` (the parsed message), ``_obj`` and ``kind``; every row kept.
+
+    The parse and the validity checks are computed once per message inside
+    a one-row generator.  Later filters on ``kind`` or ``_obj`` cannot be
+    pushed below it, so the optimizer never copies the JSON parse into
+    several predicates.
+    """
+    value = F.col(value_col)
+    with_v = df.withColumn("_v", parsed(value))
+    flags = F.struct(is_single_json_value(value, F.col("_v")).alias("_single"),
+                     F.json_object_keys(value).alias("_keys"))
+    out = with_v.select("*", F.inline(F.array(flags)))
+    out = out.withColumn("_obj", F.col("_single") & F.col("_keys").isNotNull())
+    return out.withColumn("kind", _kind(F.col("_single"), F.col("_keys"), F.col("_v"))).drop("_single", "_keys")
+
+
 # Post fields read by the decoders, as (output name, variant path, type).
 POST_FIELDS = (
     ("id", "$.id", "bigint"),
@@ -72,16 +92,13 @@ def decode(df: DataFrame, value_col: str = "value", fields=POST_FIELDS, keep_var
 
     Keeps every input row and the raw text unchanged.
     """
-    v = parsed(F.col(value_col))
-    out = df.withColumn("_v", v).withColumn("kind", message_kind(F.col(value_col), F.col("_v")))
+    out = classify(df, value_col)
     is_post = F.col("kind") == F.lit(KIND_POST)
-    for name, path, typ in fields:
-        out = out.withColumn(name, F.when(is_post, field(F.col("_v"), path, typ)))
+    out = out.select("*", *[F.when(is_post, field(F.col("_v"), path, typ)).alias(name) for name, path, typ in fields])
+    out = out.drop("_obj")
     return out if keep_variant else out.drop("_v")
 
 
 def posts_only(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Rows whose message is one JSON object with a non-null top-level id, with ``_v``."""
-    v = parsed(F.col(value_col))
-    out = df.withColumn("_v", v)
-    return out.where(is_object(F.col(value_col), F.col("_v")) & has_non_null(F.col("_v"), "$.id"))
+    return classify(df, value_col).where(F.col("kind") == F.lit(KIND_POST)).drop("_obj", "kind")

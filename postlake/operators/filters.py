@@ -188,13 +188,28 @@ def match_specs(posts: DataFrame, specs: DataFrame, key: str) -> DataFrame:
     """(key, spec_id) for every post that a spec matches: (keyword or box) and language.
 
     ``posts`` needs ``key``, ``text``, ``coordinates``, ``place`` and ``lang``;
-    ``specs`` is the output of ``valid_specs``.
+    ``specs`` is the output of ``valid_specs``.  Each post is read once: its
+    text tokens and grid cells become probe keys (``t:<token>``,
+    ``c:<x>,<y>``) joined in one equi-join with the specs' terms and box
+    cells; box candidates then get the exact containment test.
     """
-    terms = broadcast_if_small(spec_terms(specs))
-    tokens = posts.select(key, "lang", F.explode(text_tokens(F.col("text"))).alias("term"))
-    by_word = tokens.join(terms, ["term"]).select(key, "lang", "spec_id")
-    by_box = posts_in_boxes(posts, spec_boxes(specs), key, carry=("lang",)).select(key, "lang", "spec_id")
+    def cell_key(cell):
+        return F.concat(F.lit("c:"), cell["cx"].cast("string"), F.lit(","), cell["cy"].cast("string"))
+
+    term_keys = spec_terms(specs).select("spec_id", F.concat(F.lit("t:"), "term").alias("k"),
+                                         *[F.lit(None).cast("double").alias(c) for c in ("west", "south", "east", "north")])
+    box_keys = box_cells(spec_boxes(specs)).select("spec_id", cell_key(F.col("cell")).alias("k"),
+                                                   "west", "south", "east", "north")
+    keys = broadcast_if_small(term_keys.unionByName(box_keys))
+    probe_keys = F.concat(
+        F.coalesce(F.transform(text_tokens(F.col("text")), lambda t: F.concat(F.lit("t:"), t)), F.array()),
+        F.coalesce(F.transform(geo.post_cells(F.col("coordinates"), F.col("place")), cell_key), F.array()))
+    probe = posts.select(key, "lang", "coordinates", "place", F.explode(probe_keys).alias("k"))
+    j = probe.join(keys, ["k"])
+    is_box = F.col("k").startswith("c:")
+    inside = geo.located_in(F.col("coordinates"), F.col("place"), F.col("west"), F.col("south"),
+                            F.col("east"), F.col("north"))
+    hits = j.where(~is_box | inside).select(key, "lang", "spec_id")
     langs = broadcast_if_small(specs.select("spec_id", "eff_languages"))
-    hits = by_word.unionByName(by_box).join(langs, ["spec_id"])
-    hits = hits.where(F.coalesce(F.array_contains("eff_languages", F.col("lang")), F.lit(False)))
+    hits = hits.join(langs, ["spec_id"]).where(F.coalesce(F.array_contains("eff_languages", F.col("lang")), F.lit(False)))
     return hits.select(key, "spec_id").distinct()

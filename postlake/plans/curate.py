@@ -138,10 +138,8 @@ class CurateJob:
             return RunReport(run_id, 0, 0, 0, 0, 0, False)
 
         batch = lines.join(fresh, ["path"], "left_semi")
-        v = msg.parsed(F.col("value"))
         nonblank = F.coalesce(~F.col("value").rlike(r"^\s*$"), F.lit(False))
-        classified = (batch.where(nonblank).withColumn("_v", v)
-                      .withColumn("_obj", msg.is_object(F.col("value"), F.col("_v"))))
+        classified = msg.classify(batch.where(nonblank)).drop("kind")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = classified.agg(F.count(F.lit(1)).alias("read"),

@@ -102,17 +102,24 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post ids named by deletion notices, with when the first notice came."""
-    d = msg.decode(load_feed(spark, data_dir), keep_variant=True)
-    notices = (d.where(F.col("kind") == "delete")
-               .select(msg.field(F.col("_v"), "$.delete.status.id", "bigint").alias("id"), "seq")
-               .where(F.col("id").isNotNull())
-               .groupBy("id").agg(F.min("seq").alias("first_notice_seq"), F.max("seq").alias("last_notice_seq")))
-    posts = (d.where(F.col("kind") == "post").where(F.col("id").isNotNull())
-             .groupBy("id").agg(F.count(F.lit(1)).alias("posts"), F.min("seq").alias("first_post_seq")))
-    j = notices.join(posts, ["id"])
-    return j.select("id", "posts", "first_notice_seq",
-                    (F.col("last_notice_seq") > F.col("first_post_seq")).alias("notice_after_post"))
+    """Post ids named by deletion notices, with when the first notice came.
+
+    Posts and notices are keyed by the id they carry and aggregated in one
+    pass over the feed and one shuffle.
+    """
+    d = msg.decode(load_feed(spark, data_dir), fields=(("id", "$.id", "bigint"),), keep_variant=True)
+    is_post = F.col("kind") == "post"
+    is_notice = F.col("kind") == "delete"
+    keyed = d.where(is_post | is_notice).select(
+        F.when(is_post, F.col("id")).otherwise(msg.field(F.col("_v"), "$.delete.status.id", "bigint")).alias("id"),
+        "seq", is_post.alias("is_post"))
+    agg = keyed.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.when(F.col("is_post"), 1)).alias("posts"),
+        F.min(F.when(F.col("is_post"), F.col("seq"))).alias("first_post_seq"),
+        F.min(F.when(~F.col("is_post"), F.col("seq"))).alias("first_notice_seq"),
+        F.max(F.when(~F.col("is_post"), F.col("seq"))).alias("last_notice_seq"))
+    return agg.where((F.col("posts") > 0) & F.col("first_notice_seq").isNotNull()).select(
+        "id", "posts", "first_notice_seq", (F.col("last_notice_seq") > F.col("first_post_seq")).alias("notice_after_post"))
 
 
 def key_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +135,7 @@ def key_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank raw line: corrupt flag and typed fields of its object."""
     lines = load_feed(spark, data_dir).where(~F.coalesce(F.col("value").rlike(r"^\s*$"), F.lit(True)))
-    v = msg.parsed(F.col("value"))
-    d = lines.withColumn("_v", v).withColumn("_obj", msg.is_object(F.col("value"), F.col("_v")))
+    d = msg.classify(lines)
 
     def fld(path, typ):
         return F.when(F.col("_obj"), msg.field(F.col("_v"), path, typ))

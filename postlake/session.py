@@ -66,3 +66,4 @@ def ensure_dir_exists(path: str) -> None:
     lp = local_path(path)
     if lp is not None:
         os.makedirs(lp, exist_ok=True)
+
