@@ -103,7 +103,10 @@ class CurateJob:
         return df if df is not None else self.spark.createDataFrame([], PROGRESS_SCHEMA)
 
     def next_run_id(self) -> int:
-        last = self.progress().agg(F.max("run_id").alias("m")).first()["m"]
+        done = _read_or_none(self.spark, self.progress_root, PROGRESS_SCHEMA)
+        if done is None:
+            return 1
+        last = done.agg(F.max("run_id").alias("m")).first()["m"]
         return 1 if last is None else int(last) + 1
 
     def table_schema(self) -> T.StructType | None:
@@ -164,9 +167,17 @@ class CurateJob:
 
     def _write_objects(self, objects: DataFrame, run_id: int) -> int:
         schema = void_to_string(object_schema(objects))
-        rows = objects.select(F.from_json("value", schema).alias("_o")).select("_o.*")
-        keep = filled_leaves(rows)
-        rows = drop_null_fields(rows, keep)
+        typed = objects.select(F.from_json("value", schema).alias("_o")).select("_o.*")
+        # Typed rows feed both the null-field statistics and the write.
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._write_typed(typed, run_id)
+        finally:
+            typed.unpersist()
+
+    def _write_typed(self, typed: DataFrame, run_id: int) -> int:
+        keep = filled_leaves(typed)
+        rows = drop_null_fields(typed, keep)
         if "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", F.lit(None).cast("string"))
         existing = self.table_schema()

@@ -19,7 +19,7 @@ from postlake.plans.curate import CurateJob, curated_columns
 from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec, load_specs
 from postlake.session import read_table, scratch_path
-from postlake.sinks.land import land_raw, read_landed
+from postlake.sinks.land import land_raw, one_line, read_landed
 from postlake.sources.listing import folder_date, latest_listing, list_raw_files
 from postlake.sources.raw import scan_raw_lines
 from postlake.streaming import capture as cap
@@ -137,7 +137,7 @@ def capture_feed_to_raw(spark: SparkSession, data_dir: str, spec_id: int = 1002)
     """Capture with one spec and land the taken messages by ingest date."""
     spec = get_spec(spark, data_dir, spec_id)
     log = capture(spark, data_dir, spec, scratch_path(spark, "capture"))
-    return log.select("ingest_date", "seq", "value")
+    return log.select("ingest_date", "seq", one_line(F.col("value")).alias("value"))
 
 
 def feed_to_table(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> DataFrame:
