@@ -77,14 +77,22 @@ def leaf_counters(dt: T.DataType, prefix: str = "") -> list[tuple[str, Pred, Pre
     return [(prefix, lambda c: F.lit(1).cast("long"), lambda c: filled(c).cast("long"))]
 
 
+def _top_level(df: DataFrame, build):
+    """Apply a leaf walker to each top-level column: [(name, fn, column), ...]."""
+    out = []
+    for f in df.schema.fields:
+        for item in build(f.dataType, f.name):
+            out.append((*item, F.col(f"`{f.name}`")))
+    return out
+
+
 def filled_leaves(df: DataFrame) -> dict[str, bool]:
     """Leaf name -> whether some row has it filled (one aggregate over ``df``)."""
-    preds = leaf_predicates(df.schema)
+    preds = _top_level(df, leaf_predicates)
     if not preds:
         return {}
-    row = df.agg(*[F.max(fn(F.struct(*[F.col(f"`{c}`") for c in df.columns])).cast("int")).alias(f"c{i}")
-                   for i, (_, fn) in enumerate(preds)]).first()
-    return {name: bool(row[f"c{i}"]) for i, (name, _) in enumerate(preds)}
+    row = df.agg(*[F.max(fn(c).cast("int")).alias(f"c{i}") for i, (_, fn, c) in enumerate(preds)]).first()
+    return {name: bool(row[f"c{i}"]) for i, (name, _, _) in enumerate(preds)}
 
 
 def _rebuild(c: Column, dt: T.DataType, prefix: str, keep: dict[str, bool]) -> Column | None:
@@ -133,16 +141,15 @@ def kept_leaf_names(df: DataFrame) -> list[str]:
 
 def null_field_profile(df: DataFrame) -> DataFrame:
     """One row per leaf: field, rows (rows or array elements) and non_null."""
-    counters = leaf_counters(df.schema)
+    counters = _top_level(df, leaf_counters)
     spark = df.sparkSession
     if not counters:
         return spark.createDataFrame([], "field string, rows bigint, non_null bigint")
-    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    sums = df.agg(*[F.sum(r(whole)).alias(f"r{i}") for i, (_, r, _) in enumerate(counters)],
-                  *[F.sum(n(whole)).alias(f"n{i}") for i, (_, _, n) in enumerate(counters)])
+    sums = df.agg(*[F.sum(r(c)).alias(f"r{i}") for i, (_, r, _, c) in enumerate(counters)],
+                  *[F.sum(n(c)).alias(f"n{i}") for i, (_, _, n, c) in enumerate(counters)])
     stacked = F.inline(F.array(*[
         F.struct(F.lit(name).alias("field"),
                  F.coalesce(F.col(f"r{i}"), F.lit(0)).cast("long").alias("rows"),
                  F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long").alias("non_null"))
-        for i, (name, _, _) in enumerate(counters)]))
+        for i, (name, _, _, _) in enumerate(counters)]))
     return sums.select(stacked)

@@ -6,7 +6,8 @@ One run:
 2. reads their lines and quarantines (and counts) lines that are not one
    JSON object;
 3. infers the union schema of the objects from their values;
-4. drops fields that are null in every row, at any depth;
+4. drops fields that are null in every row, at any depth (they are VOID
+   in the merged shape, so they are simply left out of the parse);
 5. keeps rows equal in every remaining field once (key order, formatting
    and missing-versus-null no longer matter once typed);
 6. adds ``CreatedDate``, the UTC date of ``created_at``;
@@ -33,10 +34,8 @@ from pyspark.sql import types as T
 
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date
-from postlake.functions.schema import void_to_string
+from postlake.functions.schema import prune_void, variant_schema_to_type
 from postlake.operators.dedup import dedup_rows
-from postlake.operators.nulls import drop_null_fields, filled_leaves
-from postlake.plans.feed import object_schema
 from postlake.sinks.files import write_partitioned
 from postlake.sources.listing import new_files
 from postlake.sources.tables import register_table
@@ -145,8 +144,11 @@ class CurateJob:
         classified = msg.classify(batch.where(nonblank)).drop("kind")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = classified.agg(F.count(F.lit(1)).alias("read"),
-                                   F.count(F.when(~F.col("_obj"), 1)).alias("corrupt")).first()
+            # One pass gives the line counts and the merged shape of the objects.
+            stats = classified.agg(
+                F.count(F.lit(1)).alias("read"),
+                F.count(F.when(~F.col("_obj"), 1)).alias("corrupt"),
+                F.schema_of_variant_agg(F.when(F.col("_obj"), F.col("_v"))).alias("shape")).first()
             n_read, n_corrupt = int(stats["read"]), int(stats["corrupt"])
             if n_corrupt:
                 (classified.where(~F.col("_obj")).select("path", "value").withColumn("run_id", F.lit(run_id))
@@ -155,9 +157,9 @@ class CurateJob:
             written = 0
             wrote = False
             if n_read - n_corrupt > 0:
-                written = self._write_objects(objects, run_id)
+                written, schema = self._write_objects(objects, run_id, stats["shape"])
                 wrote = True
-                register_table(spark, self.table, self.out_root)
+                register_table(spark, self.table, self.out_root, schema)
             if fail_after_write:
                 raise RuntimeError(f"curate run {run_id} stopped before its commit")
             self._commit(fresh, run_id)
@@ -165,19 +167,13 @@ class CurateJob:
         finally:
             classified.unpersist()
 
-    def _write_objects(self, objects: DataFrame, run_id: int) -> int:
-        schema = void_to_string(object_schema(objects))
-        typed = objects.select(F.from_json("value", schema).alias("_o")).select("_o.*")
-        # Typed rows feed both the null-field statistics and the write.
-        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._write_typed(typed, run_id)
-        finally:
-            typed.unpersist()
-
-    def _write_typed(self, typed: DataFrame, run_id: int) -> int:
-        keep = filled_leaves(typed)
-        rows = drop_null_fields(typed, keep)
+    def _write_objects(self, objects: DataFrame, run_id: int, shape_text: str | None):
+        # The shape merged over all objects marks fields that are null in
+        # every row as VOID; parsing with those parts pruned drops them at
+        # any depth without a separate pass over the data.
+        merged = variant_schema_to_type(shape_text) if shape_text and shape_text.startswith("OBJECT") else None
+        shape = (prune_void(merged) if merged is not None else None) or T.StructType([])
+        rows = objects.select(F.from_json("value", shape).alias("_o")).select("_o.*")
         if "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", F.lit(None).cast("string"))
         existing = self.table_schema()
@@ -190,7 +186,7 @@ class CurateJob:
         obs = Observation("curate_written")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)
-        return int(obs.get["rows"])
+        return int(obs.get["rows"]), out.schema
 
     def _commit(self, fresh: DataFrame, run_id: int) -> None:
         rows = fresh.select(F.lit(run_id).cast("long").alias("run_id"), "path",

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def scan_partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -27,17 +28,32 @@ def scan_partition(spark: SparkSession, root: str, **keys) -> DataFrame:
     return df
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
+def covers(table: T.DataType, data: T.DataType) -> bool:
+    """True when every field of ``data`` exists in ``table`` with the same type."""
+    if isinstance(table, T.StructType) and isinstance(data, T.StructType):
+        have = {f.name: f.dataType for f in table.fields}
+        return all(f.name in have and covers(have[f.name], f.dataType) for f in data.fields)
+    if isinstance(table, T.ArrayType) and isinstance(data, T.ArrayType):
+        return covers(table.elementType, data.elementType)
+    return type(table) is type(data)
+
+
+def register_table(spark: SparkSession, name: str, path: str, data_schema: T.StructType | None = None) -> None:
     """Create or refresh an external table over a partitioned Parquet folder.
 
     The schema is discovered from the files with ``mergeSchema`` so columns
-    added by later appends appear; re-creating the external table keeps the
-    files and picks up new columns; partitions are then recovered so new
-    folders are visible to SQL.
+    added by later appends appear.  When the table already holds every
+    field of the newly written data (``data_schema``), a refresh is enough;
+    otherwise the external table is re-created (its files are kept).  New
+    partition folders are then made visible to SQL.
     """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+    exists = spark.catalog.tableExists(name)
+    if exists and data_schema is not None and covers(spark.table(name).schema, data_schema):
+        spark.catalog.refreshTable(name)
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as exc:  # tables without partition columns have nothing to recover
