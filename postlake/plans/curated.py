@@ -51,15 +51,35 @@ def write_curated_table(spark: SparkSession, posts: DataFrame, root: str) -> str
     return root
 
 
+# Curated tables already written in this application, keyed by the input
+# snapshot (application id and the posts files read), so one-day questions
+# reuse one partitioned table instead of re-curating the whole history.
+_CURATED_ROOTS: dict[tuple, str] = {}
+
+
+def curated_table(spark: SparkSession, data_dir: str) -> str:
+    """Root of the curated posts table partitioned by ``CreatedDate``.
+
+    Written once per input snapshot and application; input files are
+    treated as immutable, as raw and typed zones are.
+    """
+    posts = load_posts(spark, data_dir)
+    key = (spark.sparkContext.applicationId, tuple(sorted(posts.inputFiles())))
+    root = _CURATED_ROOTS.get(key)
+    if root is None:
+        root = scratch_path(spark, "curated-posts")
+        write_curated_table(spark, posts, root)
+        _CURATED_ROOTS[key] = root
+    return root
+
+
 def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
     """One day of curated posts, read through partition pruning.
 
-    The curated table is written once, partitioned by ``CreatedDate``; the
-    day is then a partition filter, so the scan opens only that folder.
+    The day is a filter on the partition column, so the scan lists and
+    opens only that day's folder of the curated table.
     """
-    root = scratch_path(spark, "curated-posts")
-    write_curated_table(spark, load_posts(spark, data_dir), root)
-    return scan_partition(spark, root, CreatedDate=day)
+    return scan_partition(spark, curated_table(spark, data_dir), CreatedDate=day)
 
 
 # -- notebook questions -------------------------------------------------------
