@@ -90,10 +90,12 @@ def box_match(coords: Column, place: Column, boxes) -> Column:
 
 
 def language_match(lang: Column, languages) -> Column:
+    """Tag listed exactly; null tags never match (the predicate is null, so
+    ``where`` drops the row, and the scan can take it as a pushed filter)."""
     langs = list(DEFAULT_LANGUAGES) if languages is None else list(languages)
     if not langs:
         return F.lit(False)
-    return F.coalesce(lang.isin(*langs), F.lit(False))
+    return lang.isin(*langs)
 
 
 def spec_condition(spec: CaptureSpec, text: Column, coords: Column, place: Column, lang: Column) -> Column:

@@ -77,3 +77,38 @@ def test_sample_size_bound(spark, sf001):
     n = curated.curated_posts(spark, sf001).count()
     k = curated.sample_posts(spark, sf001).count()
     assert abs(k - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5 + 1
+
+
+def test_stream_dedup_matches_batch_versions(spark, sf001):
+    from postlake.plans import feed
+    from postlake.streaming import feed_jobs
+
+    firsts = feed_jobs.stream_dedup_deliveries(spark, sf001)
+    versions = feed.delivery_duplicates(spark, sf001)
+    assert firsts.count() == versions.agg(F.sum("versions")).first()[0]
+    # the first delivery of every id is the first arrival of one of its versions
+    got = firsts.groupBy("id").agg(F.min("seq").alias("s")).join(versions, "id")
+    assert got.where(F.col("s") != F.col("first_seq")).count() == 0
+
+
+def test_stream_top_locations_matches_batch(spark, sf001):
+    from postlake.plans import feed
+    from postlake.streaming import feed_jobs
+
+    posts = feed.feed_posts(spark, sf001)
+    schema = feed.object_schema(posts)
+    distinct = posts.select("location", feed.canonical(F.col("value"), schema).alias("o")).distinct()
+    want = (distinct.where(F.col("location").isNotNull()).groupBy("location").count()
+            .orderBy(F.desc("count"), F.asc("location")).limit(5).collect())
+    got = feed_jobs.stream_top_locations(spark, sf001).collect()
+    assert [(r["location"], r["posts"]) for r in got] == [(r["location"], r["count"]) for r in want]
+
+
+def test_stage_counts_are_consistent(spark, sf001):
+    from postlake.plans import feed, jobs
+
+    row = jobs.stage_counts(spark, sf001).first()
+    lines = feed.scan_raw_json(spark, sf001)
+    assert row["read"] == lines.count()
+    assert row["corrupt"] == lines.where("corrupt").count()
+    assert row["written"] == row["deduped"] <= row["read"] - row["corrupt"]
