@@ -32,40 +32,92 @@ def _twice(start) -> None:
     start()
 
 
-def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the feed continuously as gzip JSON lines by UTC ingest date.
+# -- restartable runs: each processes what has arrived since its checkpoint ---
+
+def run_land_raw(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
+    """Land new feed messages as gzip JSON lines in ``ingest_date=`` folders.
 
     The file sink records every committed file in its metadata log, so a
     restart neither loses nor repeats lines and readers of the folder see
     only committed files.
     """
-    root = scratch_path(spark, "stream-land")
-    out, ck = f"{root}/raw", f"{root}/checkpoint"
+    rows = landing_rows(feed_stream(spark, feed_path))
+    w = (rows.writeStream.format("text").outputMode("append").option("path", out)
+         .option("compression", "gzip").options(**NO_SUCCESS_MARKER).partitionBy("ingest_date"))
+    run_until_caught_up(w, checkpoint)
+
+
+def run_filter_feed(spark: SparkSession, feed_path: str, spec: flt.CaptureSpec, out: str, checkpoint: str) -> None:
+    """Append the new feed posts a capture spec matches (``seq``, ``id``, ``lang``)."""
+    spec.validate()
+    posts = posts_of(feed_stream(spark, feed_path))
+    cond = flt.spec_condition(spec, F.col("text"), F.col("coordinates"), F.col("place"), F.col("lang"))
+    rows = posts.where(cond).select("seq", "id", "lang")
+    run_until_caught_up(rows.writeStream.format("parquet").option("path", out), checkpoint)
+
+
+def run_posts_per_day(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
+    """Update the post-deliveries-per-creation-day snapshot with new messages."""
+    posts = posts_of(feed_stream(spark, feed_path))
+    counts = posts.groupBy(created_date("created_at").alias("CreatedDate")).agg(F.count(F.lit(1)).alias("posts"))
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
+
+
+def run_message_kinds(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
+    """Update the messages-per-hour-and-kind snapshot with new messages."""
+    feed = msg.classify(feed_stream(spark, feed_path))
+    counts = (feed.select(utc_hour("received_at").alias("hour"), "kind")
+              .groupBy("hour", "kind").agg(F.count(F.lit(1)).alias("messages")))
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
+
+
+def _version_key(value, schema):
+    """A fixed-size key for a post version: SHA-256 of its canonical JSON."""
+    return F.sha2(F.to_json(canonical(value, schema)), 256)
+
+
+def run_dedup_deliveries(spark: SparkSession, feed_path: str, schema, out: str, checkpoint: str) -> None:
+    """Keep, per post version, its first delivery (smallest ``seq``).
+
+    The state holds one small row per version key; since the feed arrives
+    in ``seq`` order the smallest ``seq`` is the first arrival.
+    """
+    posts = posts_of(feed_stream(spark, feed_path))
+    firsts = (posts.select("seq", "id", _version_key(F.col("value"), schema).alias("k"))
+              .groupBy("k").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("f"))
+              .select("k", "f.seq", "f.id"))
+    run_until_caught_up(firsts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
+
+
+def run_location_counts(spark: SparkSession, feed_path: str, schema, out: str, checkpoint: str) -> None:
+    """Update distinct-post-version counts per author location."""
+    posts = posts_of(feed_stream(spark, feed_path))
+    versions = (posts.select("location", _version_key(F.col("value"), schema).alias("k"))
+                .where(F.col("location").isNotNull()).dropDuplicates(["k"]))
+    counts = versions.groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
+
 
-    def start():
-        rows = landing_rows(feed_stream(spark, _feed_path(data_dir)))
-        w = (rows.writeStream.format("text").outputMode("append").option("path", out)
-             .option("compression", "gzip").options(**NO_SUCCESS_MARKER).partitionBy("ingest_date"))
-        run_until_caught_up(w, ck)
+def _post_schema(spark, feed_path):
+    return object_schema(msg.posts_only(spark.read.parquet(feed_path)))
 
-    _twice(start)
+
+# -- the questions, each run and then restarted from its checkpoint -----------
+
+def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed continuously as gzip JSON lines by UTC ingest date."""
+    root = scratch_path(spark, "stream-land")
+    out, ck = f"{root}/raw", f"{root}/checkpoint"
+    _twice(lambda: run_land_raw(spark, _feed_path(data_dir), out, ck))
     return spark.read.text(out).select(F.col("ingest_date").cast("date"), "value")
 
 
 def stream_filter_feed(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> DataFrame:
     """Continuously keep the feed posts a capture spec matches."""
     spec = get_spec(spark, data_dir, spec_id)
-    spec.validate()
     root = scratch_path(spark, "stream-filter")
     out, ck = f"{root}/out", f"{root}/checkpoint"
-
-    def start():
-        posts = posts_of(feed_stream(spark, _feed_path(data_dir)))
-        cond = flt.spec_condition(spec, F.col("text"), F.col("coordinates"), F.col("place"), F.col("lang"))
-        rows = posts.where(cond).select("seq", "id", "lang")
-        run_until_caught_up(rows.writeStream.format("parquet").option("path", out), ck)
-
-    _twice(start)
+    _twice(lambda: run_filter_feed(spark, _feed_path(data_dir), spec, out, ck))
     return spark.read.parquet(out)
 
 
@@ -73,13 +125,7 @@ def stream_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of post deliveries per creation day, late posts included."""
     root = scratch_path(spark, "stream-per-day")
     out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-
-    def start():
-        posts = posts_of(feed_stream(spark, _feed_path(data_dir)))
-        counts = posts.groupBy(created_date("created_at").alias("CreatedDate")).agg(F.count(F.lit(1)).alias("posts"))
-        run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), ck)
-
-    _twice(start)
+    _twice(lambda: run_posts_per_day(spark, _feed_path(data_dir), out, ck))
     return spark.read.parquet(out)
 
 
@@ -87,62 +133,25 @@ def stream_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per UTC arrival hour and kind (post, notices, other, corrupt)."""
     root = scratch_path(spark, "stream-kinds")
     out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-
-    def start():
-        feed = feed_stream(spark, _feed_path(data_dir))
-        kinds = feed.select(utc_hour("received_at").alias("hour"),
-                            msg.message_kind(F.col("value"), msg.parsed(F.col("value"))).alias("kind"))
-        counts = kinds.groupBy("hour", "kind").agg(F.count(F.lit(1)).alias("messages"))
-        run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), ck)
-
-    _twice(start)
+    _twice(lambda: run_message_kinds(spark, _feed_path(data_dir), out, ck))
     return spark.read.parquet(out)
 
 
-def _version_key(value, schema):
-    """A fixed-size key for a post version: SHA-256 of its canonical JSON."""
-    return F.sha2(F.to_json(canonical(value, schema)), 256)
-
-
-def _post_schema(spark, data_dir):
-    return object_schema(msg.posts_only(spark.read.parquet(_feed_path(data_dir))))
-
-
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop repeated deliveries of the same post version, keeping the first arrival.
-
-    The state holds, per version key, the smallest ``seq`` seen; since the
-    feed arrives in ``seq`` order this is the first delivery.
-    """
-    schema = _post_schema(spark, data_dir)
+    """Drop repeated deliveries of the same post version, keeping the first arrival."""
+    schema = _post_schema(spark, _feed_path(data_dir))
     root = scratch_path(spark, "stream-dedup")
     out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-
-    def start():
-        posts = posts_of(feed_stream(spark, _feed_path(data_dir)))
-        firsts = (posts.select("seq", "id", _version_key(F.col("value"), schema).alias("k"))
-                  .groupBy("k").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("f"))
-                  .select("k", "f.seq", "f.id"))
-        run_until_caught_up(firsts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), ck)
-
-    _twice(start)
+    _twice(lambda: run_dedup_deliveries(spark, _feed_path(data_dir), schema, out, ck))
     return spark.read.parquet(out).select("seq", "id")
 
 
 def stream_top_locations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top author locations over distinct post versions, kept up to date."""
-    schema = _post_schema(spark, data_dir)
+    schema = _post_schema(spark, _feed_path(data_dir))
     root = scratch_path(spark, "stream-top-loc")
     out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-
-    def start():
-        posts = posts_of(feed_stream(spark, _feed_path(data_dir)))
-        versions = (posts.select("location", _version_key(F.col("value"), schema).alias("k"))
-                    .where(F.col("location").isNotNull()).dropDuplicates(["k"]))
-        counts = versions.groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
-        run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), ck)
-
-    _twice(start)
+    _twice(lambda: run_location_counts(spark, _feed_path(data_dir), schema, out, ck))
     return spark.read.parquet(out).orderBy(F.desc("posts"), F.asc("location")).limit(k)
 
 
@@ -170,19 +179,25 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
 
-def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per post id holding its most recently delivered version."""
-    root = scratch_path(spark, "latest-versions")
-    table, ck = f"{root}/table", f"{root}/checkpoint"
-
+def run_upsert_latest(spark: SparkSession, feed_path: str, table: str, checkpoint: str) -> None:
+    """Merge each new micro-batch of feed posts into the latest-version table."""
     def handle(df: DataFrame, batch_id: int) -> None:
         posts = posts_of(df).select("id", "seq", "repost_count", "favorite_count", "statuses_count", "received_at")
         merge_latest(spark, table, posts, batch_id)
 
-    def start():
-        run_until_caught_up(feed_stream(spark, _feed_path(data_dir)).writeStream.foreachBatch(handle), ck)
+    run_until_caught_up(feed_stream(spark, feed_path).writeStream.foreachBatch(handle), checkpoint)
 
-    _twice(start)
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of the latest-version table."""
     versions = spark.read.parquet(table)
     last = versions.agg(F.max("v")).first()[0]
     return versions.where(F.col("v") == last).drop("v")
+
+
+def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post id holding its most recently delivered version."""
+    root = scratch_path(spark, "latest-versions")
+    table, ck = f"{root}/table", f"{root}/checkpoint"
+    _twice(lambda: run_upsert_latest(spark, _feed_path(data_dir), table, ck))
+    return read_latest(spark, table)
