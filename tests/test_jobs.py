@@ -112,3 +112,46 @@ def test_stage_counts_are_consistent(spark, sf001):
     assert row["read"] == lines.count()
     assert row["corrupt"] == lines.where("corrupt").count()
     assert row["written"] == row["deduped"] <= row["read"] - row["corrupt"]
+
+
+def test_approx_names_per_location_bound(spark, sf001):
+    est = {r["location"]: r["names"] for r in curated.approx_names_per_location(spark, sf001).collect()}
+    exact = (curated.curated_posts(spark, sf001).where(F.col("user.location").isNotNull())
+             .groupBy(F.col("user.location").alias("location")).agg(F.count_distinct("user.name").alias("n")))
+    rows = exact.collect()
+    assert len(rows) == len(est)
+    for r in rows:
+        assert abs(est[r["location"]] - r["n"]) <= 0.05 * r["n"]
+        assert (est[r["location"]] == 0) == (r["n"] == 0)
+
+
+def test_approx_quantiles_rank_bound(spark, sf001):
+    import math
+
+    got = {r["CreatedDate"]: r for r in curated.approx_statuses_quantiles(spark, sf001).collect()}
+    df = curated.with_created_date(curated.curated_posts(spark, sf001)).select(
+        "CreatedDate", F.col("user.statuses_count").alias("sc")).where(F.col("sc").isNotNull())
+    by_day = df.groupBy("CreatedDate").agg(F.sort_array(F.collect_list("sc")).alias("v")).collect()
+    assert len(by_day) == len(got)
+    for r in by_day:
+        vals, n = r["v"], len(r["v"])
+        g = got[r["CreatedDate"]]
+        assert g["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo = min(max(math.floor((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert g[col] in vals[lo - 1:hi]
+
+
+def test_approx_top_locations_bound(spark, sf001):
+    got = curated.approx_top_locations(spark, sf001).collect()
+    exact = (curated.curated_posts(spark, sf001).where(F.col("user.location").isNotNull())
+             .groupBy(F.col("user.location").alias("location")).count().collect())
+    counts = sorted((r["count"] for r in exact), reverse=True)
+    c5 = counts[min(4, len(counts) - 1)]
+    by_loc = {r["location"]: r["count"] for r in exact}
+    names = {r["location"] for r in got}
+    assert len(got) <= 5
+    assert all(loc in names for loc, c in by_loc.items() if c >= 1.05 * c5)
+    assert all(by_loc[r["location"]] >= 0.95 * c5 and abs(r["posts"] - by_loc[r["location"]]) <= 0.02 * by_loc[r["location"]]
+               for r in got)
