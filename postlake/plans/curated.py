@@ -277,5 +277,6 @@ def approx_statuses_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    df = curated_posts(spark, data_dir).select("id", F.col("user.id").alias("user_id"), "created_at", "lang")
-    return approx.bernoulli_sample(df, fraction, seed)
+    """A repeatable uniform sample of curated rows (drawn on whole rows)."""
+    sampled = approx.bernoulli_sample(curated_posts(spark, data_dir), fraction, seed)
+    return sampled.select("id", F.col("user.id").alias("user_id"), "created_at", "lang")

@@ -155,3 +155,12 @@ def test_approx_top_locations_bound(spark, sf001):
     assert all(loc in names for loc, c in by_loc.items() if c >= 1.05 * c5)
     assert all(by_loc[r["location"]] >= 0.95 * c5 and abs(r["posts"] - by_loc[r["location"]]) <= 0.02 * by_loc[r["location"]]
                for r in got)
+
+
+def test_sample_is_repeatable_across_layouts(spark, sf001):
+    from postlake.operators.approx import bernoulli_sample
+
+    rows = curated.curated_posts(spark, sf001)
+    a = bernoulli_sample(rows, 0.05, seed=7).select("id", "created_at")
+    b = bernoulli_sample(rows.repartition(13), 0.05, seed=7).select("id", "created_at")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
