@@ -67,6 +67,19 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
+def merge_schemas(a: T.StructType, b: T.StructType) -> T.StructType:
+    """Union of two conflict-free struct schemas, nested fields included."""
+    fields = {f.name: f for f in a.fields}
+    out = list(a.fields)
+    for f in b.fields:
+        if f.name not in fields:
+            out.append(f)
+        elif isinstance(f.dataType, T.StructType) and isinstance(fields[f.name].dataType, T.StructType):
+            merged = merge_schemas(fields[f.name].dataType, f.dataType)
+            out = [T.StructField(x.name, merged, True) if x.name == f.name else x for x in out]
+    return T.StructType(out)
+
+
 def type_conflict(a: T.DataType, b: T.DataType, path: str = "") -> str | None:
     """The first field path whose types differ between two schemas, if any."""
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
@@ -95,6 +108,10 @@ class CurateJob:
         self.quarantine_root = quarantine_root or progress_root.rstrip("/") + "_quarantine"
         self.table = table
         self.n = n
+        # Known after the first look at the stores, then kept up to date by
+        # this job's own commits and writes (it is the single writer).
+        self._last_run: int | None = None
+        self._schema: T.StructType | None = None
 
     # -- progress -----------------------------------------------------------
     def progress(self) -> DataFrame:
@@ -102,17 +119,21 @@ class CurateJob:
         return df if df is not None else self.spark.createDataFrame([], PROGRESS_SCHEMA)
 
     def next_run_id(self) -> int:
-        done = _read_or_none(self.spark, self.progress_root, PROGRESS_SCHEMA)
-        if done is None:
-            return 1
-        last = done.agg(F.max("run_id").alias("m")).first()["m"]
-        return 1 if last is None else int(last) + 1
+        if self._last_run is None:
+            done = _read_or_none(self.spark, self.progress_root, PROGRESS_SCHEMA)
+            last = None if done is None else done.agg(F.max("run_id").alias("m")).first()["m"]
+            self._last_run = 0 if last is None else int(last)
+        return self._last_run + 1
 
     def table_schema(self) -> T.StructType | None:
-        df = _read_or_none(self.spark, self.out_root)
-        if df is None:
-            return None
-        return T.StructType([f for f in df.schema.fields if f.name not in ("CreatedDate", "run_id")])
+        """The merged schema of every file written so far (partition columns excluded)."""
+        if self._schema is None:
+            df = _read_or_none(self.spark, self.out_root)
+            if df is None:
+                return None
+            merged = self.spark.read.option("mergeSchema", "true").parquet(self.out_root).schema
+            self._schema = T.StructType([f for f in merged.fields if f.name not in ("CreatedDate", "run_id")])
+        return self._schema
 
     def read_table(self) -> DataFrame | None:
         df = _read_or_none(self.spark, self.out_root)
@@ -133,9 +154,11 @@ class CurateJob:
         if committed is not None:
             done = done.unionByName(committed.select("path"))
         staging = f"{self.progress_root.rstrip('/')}_staging/run_id={run_id}"
-        new_files(listing, done).select("path").write.mode("overwrite").parquet(staging)
+        listed = Observation("curate_new_files")
+        (new_files(listing, done).select("path").observe(listed, F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(staging))
         fresh = spark.read.parquet(staging)
-        n_files = fresh.count()
+        n_files = int(listed.get["n"])
         if n_files == 0:
             return RunReport(run_id, 0, 0, 0, 0, 0, False)
 
@@ -163,6 +186,7 @@ class CurateJob:
             if fail_after_write:
                 raise RuntimeError(f"curate run {run_id} stopped before its commit")
             self._commit(fresh, run_id)
+            self._last_run = run_id
             return RunReport(run_id, n_files, n_read, n_corrupt, written, written, wrote)
         finally:
             classified.unpersist()
@@ -186,6 +210,7 @@ class CurateJob:
         obs = Observation("curate_written")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)
+        self._schema = merge_schemas(existing, rows.schema) if existing is not None else rows.schema
         return int(obs.get["rows"]), out.schema
 
     def _commit(self, fresh: DataFrame, run_id: int) -> None:

@@ -164,3 +164,20 @@ def test_sample_is_repeatable_across_layouts(spark, sf001):
     a = bernoulli_sample(rows, 0.05, seed=7).select("id", "created_at")
     b = bernoulli_sample(rows.repartition(13), 0.05, seed=7).select("id", "created_at")
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_curate_refuses_a_type_conflict(spark, tmp_path):
+    listing = spark.createDataFrame([("a.json", 1, None, 1), ("b.json", 1, None, 2)], LISTING)
+    root = str(tmp_path)
+    job = CurateJob(spark, f"{root}/out", f"{root}/progress", "t_conflict")
+    first = _lines(spark, [("a.json", '{"id": 1, "created_at": "x", "user": {"name": "a"}}')])
+    job.run(first, listing.where("path = 'a.json'"))
+    # The same field arrives as text in a later run: the run fails before writing.
+    second = _lines(spark, [("b.json", '{"id": 2, "created_at": "x", "user": "someone"}')])
+    fresh_job = CurateJob(spark, f"{root}/out", f"{root}/progress", "t_conflict")
+    try:
+        fresh_job.run(second, listing)
+        raise AssertionError("expected a type conflict")
+    except ValueError as exc:
+        assert "user" in str(exc)
+    assert spark.read.parquet(f"{root}/out").count() == 1
