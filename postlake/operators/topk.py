@@ -47,3 +47,15 @@ def distinct_by_group(df: DataFrame, key: str, col: str, k: int | None = 10,
                .groupBy(key).agg(F.count(F.col(col)).alias(count_name)))
     out = per_key.orderBy(F.asc(key))
     return out.limit(k) if k is not None else out
+
+
+def preview(df: DataFrame, n: int = 5, order: list[Column] | None = None) -> DataFrame:
+    """First ``n`` rows, in a fixed order when one is given (so the result repeats)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def take_first(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
+    """The first ``n`` rows in ``order``: the batch form of a capture's budget."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    return df.orderBy(*order).limit(n)

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date
 from postlake.functions.schema import prune_void, variant_schema_to_type
-from postlake.operators.dedup import dedup_rows
+from postlake.operators.dedup import count_stage, dedup_rows
 from postlake.sinks.files import write_partitioned
 from postlake.sources.listing import new_files
 from postlake.sources.tables import register_table
@@ -207,8 +207,7 @@ class CurateJob:
                 raise ValueError(f"field {hit!r} has a different type in this run than in table {self.table}")
         out = (dedup_rows(rows).withColumn("CreatedDate", created_date("created_at"))
                .withColumn("run_id", F.lit(run_id).cast("long")))
-        obs = Observation("curate_written")
-        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out, obs = count_stage(out, "curate_written")
         write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)
         self._schema = merge_schemas(existing, rows.schema) if existing is not None else rows.schema
         return int(obs.get["rows"]), out.schema

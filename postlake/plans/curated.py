@@ -147,7 +147,7 @@ def preview_posts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         "id", "created_at", F.col("user.screen_name").alias("screen_name"),
         F.col("user.statuses_count").alias("statuses_count"), "repost_count", "favorite_count")
     order = [F.asc_nulls_last(c) for c in ("id", "statuses_count", "repost_count", "favorite_count")]
-    return topk.top_rows(df, order, n)
+    return topk.preview(df, n, order)
 
 
 # -- whole-history summaries --------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.dates import utc_date
+from postlake.operators.topk import take_first
 from postlake.sinks.files import NO_SUCCESS_MARKER
 from postlake.sinks.land import one_line
 from postlake.streaming.source import run_until_caught_up
@@ -42,7 +43,7 @@ def take_batch(df: DataFrame, batch_id: int, *, spark: SparkSession, budget: int
     if remaining <= 0:
         return
     cand = select(df) if select is not None else df
-    picked = (cand.select("seq", "received_at", "value").orderBy("seq").limit(remaining)
+    picked = (take_first(cand.select("seq", "received_at", "value"), remaining, [F.col("seq")])
               .select("seq", utc_date("received_at").alias("ingest_date"), "value",
                       F.lit(batch_id).cast("long").alias("batch_id")))
     picked = picked.cache()

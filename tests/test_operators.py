@@ -160,3 +160,39 @@ def test_partitioned_write_caps_files(spark, tmp_path):
         assert len(data) <= 2
         assert "_SUCCESS" not in files
     assert spark.read.parquet(out).count() == 2000
+
+
+def test_scan_csv_keeps_text(spark, tmp_path):
+    from postlake.sources.raw import scan_csv
+
+    # Made-up export with quoting, an empty quoted field and a missing one.
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "x.csv").write_text('id,text\n1,"a,\n ""b"" "\n2,""\n3,\n', encoding="utf-8")
+    rows = scan_csv(spark, str(tmp_path)).orderBy("id").collect()
+    assert [(r["id"], r["text"]) for r in rows] == [("1", 'a,\n "b" '), ("2", ""), ("3", None)]
+
+
+def test_scan_incremental_offers_only_new_files(spark, tmp_path):
+    from postlake.sources.raw import scan_incremental
+
+    raw, ck = tmp_path / "raw" / "2024-03-01", str(tmp_path / "ck")
+    raw.mkdir(parents=True)
+    (raw / "a.json").write_text('{"id": 1}\n')
+    seen = []
+
+    def collect(df, batch_id):
+        seen.extend(r["path"].rsplit("/", 1)[-1] for r in df.collect())
+
+    scan_incremental(spark, str(tmp_path / "raw"), ck, collect)
+    scan_incremental(spark, str(tmp_path / "raw"), ck, collect)
+    (raw / "b.json").write_text('{"id": 2}\n')
+    scan_incremental(spark, str(tmp_path / "raw"), ck, collect)
+    assert seen == ["a.json", "b.json"]
+
+
+def test_count_stage_is_filled_by_the_write(spark, tmp_path):
+    from postlake.operators.dedup import count_stage
+
+    df, obs = count_stage(spark.range(10).dropDuplicates(), "written")
+    df.write.parquet(str(tmp_path / "o"))
+    assert obs.get["rows"] == 10
