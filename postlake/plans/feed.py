@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date, utc_date
 from postlake.functions.schema import typed_leaves, variant_schema_to_type, void_to_string
-from postlake.session import read_table
+from postlake.session import read_table, spread_for_cpu
 
 # Post fields the feed analyses read, as (name, variant path, type).
 POST_COLUMNS = (
@@ -36,7 +36,8 @@ POST_COLUMNS = (
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_messages")
+    """Feed messages, spread over all task slots for parsing."""
+    return spread_for_cpu(read_table(spark, data_dir, "feed_messages"))
 
 
 def posts_of(messages: DataFrame, columns=POST_COLUMNS) -> DataFrame:

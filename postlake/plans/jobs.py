@@ -18,7 +18,7 @@ from postlake.operators import filters as flt
 from postlake.plans.curate import CurateJob, curated_columns
 from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec, load_specs
-from postlake.session import read_table, scratch_path
+from postlake.session import read_table, scratch_path, spread_for_cpu
 from postlake.sinks.land import land_raw, one_line, read_landed
 from postlake.sources.listing import folder_date, latest_listing, list_raw_files
 from postlake.sources.raw import scan_raw_lines
@@ -35,7 +35,7 @@ def _job(spark: SparkSession, label: str, n: int | None = None) -> CurateJob:
 
 
 def _raw_zone(spark, data_dir):
-    return (read_table(spark, data_dir, "feed_messages").select("path", "value"),
+    return (spread_for_cpu(read_table(spark, data_dir, "feed_messages")).select("path", "value"),
             read_table(spark, data_dir, "raw_files"),
             read_table(spark, data_dir, "bookmarks"))
 
@@ -87,7 +87,7 @@ def curate_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, quarantined, left after dedup and written by one curate run
     over every line of the raw zone."""
-    lines = read_table(spark, data_dir, "feed_messages").select("path", "value")
+    lines = spread_for_cpu(read_table(spark, data_dir, "feed_messages")).select("path", "value")
     listing = lines.select("path").distinct().select(
         "path", F.lit(None).cast("long").alias("size_bytes"),
         F.lit(None).cast("timestamp").alias("modified_at"), F.lit(None).cast("long").alias("file_id"))
@@ -155,7 +155,7 @@ def feed_to_table(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> Da
 
 
 def _matching_feed(spark: SparkSession, data_dir: str, spec: flt.CaptureSpec) -> DataFrame:
-    posts = posts_of(read_table(spark, data_dir, "feed_messages"))
+    posts = posts_of(spread_for_cpu(read_table(spark, data_dir, "feed_messages")))
     return posts.where(flt.spec_condition(spec, F.col("text"), F.col("coordinates"), F.col("place"), F.col("lang")))
 
 
@@ -195,7 +195,7 @@ def capture_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid active spec takes its first ``size`` matching messages at once;
     each spec's messages land in their own folder by ingest date."""
     specs = flt.valid_specs(load_specs(spark, data_dir)).where(F.col("active"))
-    feed = read_table(spark, data_dir, "feed_messages")
+    feed = spread_for_cpu(read_table(spark, data_dir, "feed_messages"))
     hits = flt.match_specs(posts_of(feed), specs, "seq")
     sizes = F.broadcast(specs.select("spec_id", "eff_size"))
     cap_all = specs.agg(F.max("eff_size")).first()[0] or 0

@@ -67,3 +67,17 @@ def ensure_dir_exists(path: str) -> None:
     if lp is not None:
         os.makedirs(lp, exist_ok=True)
 
+
+
+def spread_for_cpu(scan: DataFrame) -> DataFrame:
+    """Spread a coarse scan over every task slot before CPU-heavy parsing.
+
+    Only for plain scans (their partition count needs no execution).  Big
+    inputs already arrive in at least as many partitions as there are task
+    slots and are returned unchanged; a scan of a few large row groups is
+    redistributed round-robin so JSON parsing uses every core.
+    """
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= slots:
+        return scan
+    return scan.repartition(slots)
