@@ -155,28 +155,50 @@ def stream_top_locations(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return spark.read.parquet(out).orderBy(F.desc("posts"), F.asc("location")).limit(k)
 
 
-def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch of post versions into the versioned latest-by-id table.
+# Hash buckets of the latest-version table; a batch rewrites only the
+# buckets its ids fall in.
+LATEST_BUCKETS = 64
 
-    Version ``batch_id`` is the previous version merged with the batch's
-    latest row per id (greatest ``seq``).  Writing a version replaces its
-    folder, so a replayed batch produces the same version again.
+
+def merge_latest(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                 buckets: int = LATEST_BUCKETS) -> None:
+    """Merge a batch of post versions into the latest-by-id table.
+
+    The table lives in ``bucket=<b>/v=<batch>`` folders.  For every bucket
+    the batch touches, its newest earlier version is merged with the
+    batch's latest row per id (greatest ``seq``) and written as version
+    ``batch_id``; untouched buckets keep their files.  Dynamic partition
+    overwrite replaces exactly those folders, so a replayed batch writes
+    the same version again.
     """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
     latest = (batch.groupBy("id").agg(F.max_by(F.struct(*batch.columns), F.col("seq")).alias("r"))
-              .select("r.*"))
-    prev = None
+              .select("r.*").withColumn("bucket", bucket))
+    prev = _read_versions(spark, root)
+    if prev is not None:
+        earlier = prev.where(F.col("v") < batch_id)
+        newest = earlier.groupBy("bucket").agg(F.max("v").alias("v"))
+        touched = latest.select("bucket").distinct()
+        prev_rows = (earlier.join(newest, ["bucket", "v"]).join(touched, ["bucket"], "left_semi")
+                     .drop("v").select(*latest.columns))
+        merged = (prev_rows.unionByName(latest).groupBy("id")
+                  .agg(F.max_by(F.struct(*latest.columns), F.col("seq")).alias("r")).select("r.*"))
+    else:
+        merged = latest
+    (merged.withColumn("v", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "v").parquet(root))
+
+
+def _read_versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(root).where(F.col("v") < batch_id)
-        last = versions.agg(F.max("v")).first()[0]
-        if last is not None:
-            prev = versions.where(F.col("v") == last).drop("v")
+        df = spark.read.parquet(root)
+        _ = df.columns
+        return df
     except Exception as exc:  # no version has been written yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    merged = latest if prev is None else (
-        prev.unionByName(latest).groupBy("id")
-        .agg(F.max_by(F.struct(*latest.columns), F.col("seq")).alias("r")).select("r.*"))
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        return None
 
 
 def run_upsert_latest(spark: SparkSession, feed_path: str, table: str, checkpoint: str) -> None:
@@ -189,10 +211,10 @@ def run_upsert_latest(spark: SparkSession, feed_path: str, table: str, checkpoin
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of the latest-version table."""
+    """The current latest-version table: the newest version of every bucket."""
     versions = spark.read.parquet(table)
-    last = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == last).drop("v")
+    newest = versions.groupBy("bucket").agg(F.max("v").alias("v"))
+    return versions.join(F.broadcast(newest), ["bucket", "v"]).drop("bucket", "v")
 
 
 def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:

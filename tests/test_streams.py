@@ -74,3 +74,23 @@ def test_restart_picks_up_only_new_files(spark, sf001, split_feed, tmp_path):
                    .select("id", "seq", "repost_count", "favorite_count", "statuses_count", "received_at"))
     assert latest.count() == want_latest.count()
     assert latest.exceptAll(want_latest).count() == 0
+
+
+def test_latest_merge_replay_and_untouched_buckets(spark, tmp_path):
+    import datetime as dt
+
+    root = str(tmp_path / "latest")
+    cols = "id bigint, seq bigint, repost_count bigint, favorite_count bigint, statuses_count bigint, received_at timestamp"
+    t = dt.datetime(2024, 3, 1)
+    b0 = spark.createDataFrame([(i, i, 0, 0, 1, t) for i in range(100)], cols)
+    b1 = spark.createDataFrame([(5, 200, 9, 9, 2, t), (5, 150, 1, 1, 1, t), (1000, 201, 0, 0, 1, t)], cols)
+    feed_jobs.merge_latest(spark, root, b0, 0)
+    feed_jobs.merge_latest(spark, root, b1, 1)
+    first = feed_jobs.read_latest(spark, root).collect()
+    feed_jobs.merge_latest(spark, root, b1, 1)  # replayed batch
+    again = feed_jobs.read_latest(spark, root).collect()
+    assert sorted(first) == sorted(again)
+    by_id = {r["id"]: r for r in again}
+    assert len(by_id) == 101 and by_id[5]["seq"] == 200 and by_id[1000]["seq"] == 201
+    versions = spark.read.parquet(root).select("bucket", "v").distinct()
+    assert versions.where("v = 1").count() <= 2  # only the buckets of ids 5 and 1000 were rewritten
