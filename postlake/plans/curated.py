@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlake.functions.dates import created_date
 from postlake.functions.text import location_norm
@@ -23,7 +24,6 @@ from postlake.operators.nulls import drop_null_fields as _drop_null_fields
 from postlake.operators.nulls import kept_leaf_names, null_field_profile as _null_field_profile
 from postlake.session import read_table, scratch_path
 from postlake.sinks.files import write_partitioned
-from postlake.sources.tables import scan_partition
 
 DEFAULT_DAY = _dt.date(2024, 3, 14)
 
@@ -38,13 +38,12 @@ def curate(posts: DataFrame) -> DataFrame:
 
 
 def with_created_date(df: DataFrame) -> DataFrame:
+    """Add ``CreatedDate`` unless the rows already carry it (curated tables do)."""
+    if "CreatedDate" in df.columns:
+        return df
     return df.withColumn("CreatedDate", created_date("created_at"))
 
 
-def curated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curate(load_posts(spark, data_dir))
-
-
 def write_curated_table(spark: SparkSession, posts: DataFrame, root: str) -> str:
     """Write curated posts as Parquet partitioned by ``CreatedDate``."""
     write_partitioned(with_created_date(curate(posts)), root, ["CreatedDate"])
@@ -52,25 +51,41 @@ def write_curated_table(spark: SparkSession, posts: DataFrame, root: str) -> str
 
 
 # Curated tables already written in this application, keyed by the input
-# snapshot (application id and the posts files read), so one-day questions
-# reuse one partitioned table instead of re-curating the whole history.
-_CURATED_ROOTS: dict[tuple, str] = {}
+# snapshot (application id and the posts files read), so every question
+# reads one partitioned table instead of re-curating the whole history.
+_CURATED_ROOTS: dict[tuple, tuple[str, T.StructType]] = {}
 
 
-def curated_table(spark: SparkSession, data_dir: str) -> str:
-    """Root of the curated posts table partitioned by ``CreatedDate``.
-
-    Written once per input snapshot and application; input files are
-    treated as immutable, as raw and typed zones are.
-    """
+def _curated(spark: SparkSession, data_dir: str) -> tuple[str, T.StructType]:
     posts = load_posts(spark, data_dir)
     key = (spark.sparkContext.applicationId, tuple(sorted(posts.inputFiles())))
-    root = _CURATED_ROOTS.get(key)
-    if root is None:
+    hit = _CURATED_ROOTS.get(key)
+    if hit is None:
         root = scratch_path(spark, "curated-posts")
         write_curated_table(spark, posts, root)
-        _CURATED_ROOTS[key] = root
-    return root
+        schema = T.StructType(posts.schema.fields + [T.StructField("CreatedDate", T.DateType(), True)])
+        hit = _CURATED_ROOTS[key] = (root, schema)
+    return hit
+
+
+def curated_table(spark: SparkSession, data_dir: str) -> str:
+    """Root of the curated posts table partitioned by ``CreatedDate``.
+
+    Written once per input snapshot and application (de-duplicated rows
+    plus ``CreatedDate``); input files are treated as immutable, as raw and
+    typed zones are.
+    """
+    return _curated(spark, data_dir)[0]
+
+
+def curated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated posts (with ``CreatedDate``), read from the curated table.
+
+    Questions then read only the columns they use instead of shuffling
+    whole rows to de-duplicate the history again.
+    """
+    root, schema = _curated(spark, data_dir)
+    return spark.read.schema(schema).parquet(root)
 
 
 def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
@@ -79,7 +94,7 @@ def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
     The day is a filter on the partition column, so the scan lists and
     opens only that day's folder of the curated table.
     """
-    return scan_partition(spark, curated_table(spark, data_dir), CreatedDate=day)
+    return curated_posts(spark, data_dir).where(F.col("CreatedDate") == F.lit(day))
 
 
 # -- notebook questions -------------------------------------------------------
