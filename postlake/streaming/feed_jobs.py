@@ -16,7 +16,7 @@ from postlake.functions.dates import created_date, utc_hour
 from postlake.operators import filters as flt
 from postlake.plans.feed import canonical, object_schema, posts_of
 from postlake.plans.specs import get_spec
-from postlake.session import scratch_path
+from postlake.session import scratch_path, spread_for_cpu
 from postlake.sinks.files import NO_SUCCESS_MARKER
 from postlake.sinks.land import landing_rows
 from postlake.streaming.source import feed_stream, run_until_caught_up, snapshot_writer
@@ -99,7 +99,7 @@ def run_location_counts(spark: SparkSession, feed_path: str, schema, out: str, c
 
 
 def _post_schema(spark, feed_path):
-    return object_schema(msg.posts_only(spark.read.parquet(feed_path)))
+    return object_schema(msg.posts_only(spread_for_cpu(spark.read.parquet(feed_path))))
 
 
 # -- the questions, each run and then restarted from its checkpoint -----------
