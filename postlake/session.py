@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,15 +41,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """Return a local filesystem path for ``file:`` URIs or bare paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven small.
 
@@ -62,13 +52,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def ensure_dir_exists(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
-
-
-
 def spread_for_cpu(scan: DataFrame) -> DataFrame:
     """Spread a coarse scan over every task slot before CPU-heavy parsing.
 
