@@ -2,7 +2,7 @@
 
 Curated posts are the typed posts with rows that are equal in every column
 (nested fields included) kept once.  ``CreatedDate`` is the UTC date of the
-post's ``created_at``.  These answer the notebook questions (top locations,
+post's ``created_at``.  These answer the ranking questions (top locations,
 status counts, names per location) for one day or the whole history, plus
 daily volume, hashtag, author and geography summaries.
 """
@@ -97,7 +97,7 @@ def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
     return curated_posts(spark, data_dir).where(F.col("CreatedDate") == F.lit(day))
 
 
-# -- notebook questions -------------------------------------------------------
+# -- ranking questions --------------------------------------------------------
 
 def _status_rank_order():
     return [F.desc_nulls_last("statuses_count"), F.asc_nulls_last("screen_name"), F.asc_nulls_last("id")]

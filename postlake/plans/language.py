@@ -56,7 +56,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_tag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on tagged posts, judge on held-out ones (id mod 10 = 0)."""
+    """Train on tagged posts and predict held-out ones (id mod 10 = 0)."""
     labelled = _labelled(spark, data_dir)
     held = F.pmod(F.col("id"), F.lit(10)) == 0
     model = fit_language_model(labelled.where(~held))
