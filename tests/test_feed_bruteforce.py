@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from postlake.plans import feed
+from tests.helpers import norm_rows
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,49 @@ def test_delivery_duplicates_matches_python(spark, sf001, messages):
     for i, d in per_id.items():
         g = got[i]
         assert (g["deliveries"], g["versions"], g["first_seq"], g["last_seq"]) == (d["n"], len(d["versions"]), d["lo"], d["hi"])
+
+
+def _created_date(text):
+    import datetime as dt
+    import re
+
+    if not isinstance(text, str) or not re.match(r"^[A-Za-z]{3} ", text):
+        return None
+    try:
+        ts = dt.datetime.strptime(text[4:], "%b %d %H:%M:%S %z %Y")
+    except ValueError:
+        return None
+    return ts.astimezone(dt.timezone.utc).date()
+
+
+def test_curate_incremental_run_matches_python(spark, sf001):
+    from postlake.plans import jobs
+
+    def data_file(p):
+        return not p.rsplit("/", 1)[-1].startswith(("_", "."))
+
+    listed = {r["path"] for r in spark.read.parquet(os.path.join(sf001, "raw_files.parquet")).collect()
+              if data_file(r["path"])}
+    committed = {r["path"] for r in spark.read.parquet(os.path.join(sf001, "bookmarks.parquet")).collect()}
+    fresh = listed - committed
+    rows = spark.read.parquet(os.path.join(sf001, "feed_messages.parquet")).select("path", "value").collect()
+    seen = {}
+    for r in rows:
+        if r["path"] not in fresh or r["value"] is None or not r["value"].strip():
+            continue
+        try:
+            obj = json.loads(r["value"], parse_float=Decimal, parse_int=Decimal)
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            seen.setdefault(_canon(obj), obj)
+
+    def num(v):
+        return int(v) if isinstance(v, Decimal) else None
+
+    want = norm_rows(
+        (num(o.get("id")), num((o.get("user") or {}).get("id")), o.get("created_at"), _created_date(o.get("created_at")),
+         num(o.get("repost_count")), num(o.get("favorite_count")), num((o.get("user") or {}).get("statuses_count")))
+        for o in seen.values())
+    got = norm_rows(jobs.curate_incremental_run(spark, sf001).collect())
+    assert got == want
