@@ -182,7 +182,9 @@ class CurateJob:
             if n_read - n_corrupt > 0:
                 written, schema = self._write_objects(objects, run_id, stats["shape"])
                 wrote = True
-                register_table(spark, self.table, self.out_root, schema)
+                full = T.StructType(self._schema.fields + [T.StructField("CreatedDate", T.DateType(), True),
+                                                           T.StructField("run_id", T.LongType(), True)])
+                register_table(spark, self.table, self.out_root, schema, table_schema=full)
             if fail_after_write:
                 raise RuntimeError(f"curate run {run_id} stopped before its commit")
             self._commit(fresh, run_id)

@@ -38,14 +38,17 @@ def covers(table: T.DataType, data: T.DataType) -> bool:
     return type(table) is type(data)
 
 
-def register_table(spark: SparkSession, name: str, path: str, data_schema: T.StructType | None = None) -> None:
+def register_table(spark: SparkSession, name: str, path: str, data_schema: T.StructType | None = None,
+                   table_schema: T.StructType | None = None) -> None:
     """Create or refresh an external table over a partitioned Parquet folder.
 
-    The schema is discovered from the files with ``mergeSchema`` so columns
-    added by later appends appear.  When the table already holds every
-    field of the newly written data (``data_schema``), a refresh is enough;
-    otherwise the external table is re-created (its files are kept).  New
-    partition folders are then made visible to SQL.
+    When the table already holds every field of the newly written data
+    (``data_schema``), a refresh is enough; otherwise the external table is
+    re-created (its files are kept).  The schema is ``table_schema`` when the
+    writer knows it (every file's fields merged, partition columns last),
+    which spares reading every file footer; else it is discovered from the
+    files with ``mergeSchema``.  New partition folders are then made
+    visible to SQL.
     """
     exists = spark.catalog.tableExists(name)
     if exists and data_schema is not None and covers(spark.table(name).schema, data_schema):
@@ -53,7 +56,10 @@ def register_table(spark: SparkSession, name: str, path: str, data_schema: T.Str
     else:
         if exists:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+        if table_schema is not None:
+            spark.catalog.createTable(name, path=path, source="parquet", schema=table_schema)
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as exc:  # tables without partition columns have nothing to recover
