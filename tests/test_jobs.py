@@ -181,3 +181,11 @@ def test_curate_refuses_a_type_conflict(spark, tmp_path):
     except ValueError as exc:
         assert "user" in str(exc)
     assert spark.read.parquet(f"{root}/out").count() == 1
+
+
+def test_tag_untagged_covers_exactly_the_untagged_rows(spark, sf001):
+    got = language.tag_untagged_posts(spark, sf001)
+    want = curated.curated_posts(spark, sf001).where(F.col("lang").isNull() | (F.col("lang") == "und"))
+    assert got.count() == want.count()
+    assert got.select("id", "lang").exceptAll(want.select("id", "lang")).count() == 0
+    assert {r["predicted"] for r in got.select("predicted").distinct().collect()} <= set(language.LANGUAGE_TAGS)
