@@ -189,3 +189,21 @@ def test_tag_untagged_covers_exactly_the_untagged_rows(spark, sf001):
     assert got.count() == want.count()
     assert got.select("id", "lang").exceptAll(want.select("id", "lang")).count() == 0
     assert {r["predicted"] for r in got.select("predicted").distinct().collect()} <= set(language.LANGUAGE_TAGS)
+
+
+def test_write_posts_partitioned_layout(spark, sf001):
+    import collections
+    import os
+
+    from postlake.plans import layout
+
+    out = layout.write_posts_partitioned(spark, sf001)
+    files = [f.replace("file:", "") for f in out.inputFiles()]
+    leaves = collections.Counter(os.path.dirname(f) for f in files)
+    assert leaves and max(leaves.values()) <= 2
+    for leaf in leaves:
+        parent, last = os.path.split(leaf)
+        assert last.startswith("lang=") and os.path.basename(parent).startswith("CreatedDate=")
+    root = os.path.dirname(os.path.dirname(next(iter(leaves))))
+    assert not any("_SUCCESS" in names for _, _, names in os.walk(root))
+    assert out.count() == spark.read.parquet(os.path.join(sf001, "posts.parquet")).count()
