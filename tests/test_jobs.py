@@ -207,3 +207,14 @@ def test_write_posts_partitioned_layout(spark, sf001):
     root = os.path.dirname(os.path.dirname(next(iter(leaves))))
     assert not any("_SUCCESS" in names for _, _, names in os.walk(root))
     assert out.count() == spark.read.parquet(os.path.join(sf001, "posts.parquet")).count()
+
+
+def test_cap_files_per_partition_bounds(spark, sf001):
+    import os
+
+    from postlake.plans import layout
+
+    rows = layout.cap_files_per_partition(spark, sf001).collect()
+    assert rows and all(1 <= r["files"] <= 3 for r in rows)
+    assert sum(r["rows"] for r in rows) == spark.read.parquet(os.path.join(sf001, "posts.parquet")).count()
+    assert len({r["CreatedDate"] for r in rows}) == len(rows)
