@@ -27,7 +27,7 @@ def _merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         if not batch.num_rows:
             continue
-        t = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        t = pa.table(batch) if held is None else pa.concat_tables([held.cast(batch.schema), pa.table(batch)])
         t = t.combine_chunks()
         new = np.ones(t.num_rows, bool)
         if t.num_rows > 1:
