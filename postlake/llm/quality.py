@@ -137,7 +137,7 @@ class LineModel:
 
 
 def fit_lines(x: np.ndarray, size: np.ndarray, first: np.ndarray, label: np.ndarray, passes: int = 3,
-              steps: int = 120, threshold: float = 0.7) -> LineModel:
+              steps: int = 60, threshold: float = 0.7) -> LineModel:
     """Learn line labels from document labels.
 
     All lines start with their document's label.  After each pass, a line of a
@@ -185,7 +185,7 @@ def fit_lines(x: np.ndarray, size: np.ndarray, first: np.ndarray, label: np.ndar
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> LineModel | None:
+def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> LineModel | None:
     """Fit on at most ``sample_rows`` labelled documents outside the held-out
     quarter; only line features reach the driver.  None without both labels."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +209,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
     return fit_lines(x, np.concatenate(size), first, rows["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_rows: int = 6000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_rows: int = 4000) -> DataFrame:
     """Score every document's quality from its whole text.
 
     Takes ``docs`` with ``doc_id`` and ``text`` and ``labels`` with ``doc_id``
@@ -233,7 +233,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_rows: int = 6000) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sample_rows: int = 4000) -> DataFrame:
     """The rows of ``docs``, all columns as they are, that score at least ``threshold``."""
     model = train_quality(docs, labels, sample_rows)
     if model is None:
