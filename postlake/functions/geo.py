@@ -49,11 +49,15 @@ def _cell(x: Column) -> Column:
 
 
 def cells_of_rect(west: Column, south: Column, east: Column, north: Column) -> Column:
-    """Array of (cx, cy) grid cells covered by a rectangle (empty when inverted)."""
-    xs = F.sequence(_cell(west), _cell(east))
-    ys = F.sequence(_cell(south), _cell(north))
-    ok = (west <= east) & (south <= north)
-    return F.when(ok, F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy"))))))
+    """Array of (cx, cy) grid cells between the corners of a rectangle.
+
+    A place that crosses the date line has its west corner east of its east
+    one.  The cells between them hold part of every box that the overlap test accepts.
+    """
+    xs = F.sequence(_cell(F.least(west, east)), _cell(F.greatest(west, east)))
+    ys = F.sequence(_cell(F.least(south, north)), _cell(F.greatest(south, north)))
+    known = west.isNotNull() & east.isNotNull() & south.isNotNull() & north.isNotNull()
+    return F.when(known, F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy"))))))
 
 
 def post_cells(coords: Column, place: Column) -> Column:

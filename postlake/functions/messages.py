@@ -2,14 +2,17 @@
 
 Each feed message is one string.  It is parsed once into a VARIANT with
 ``try_parse_json``; fields are then read from the binary variant without
-re-parsing.  The variant parser stops after the first complete value, so a
-second check (wrapping the text in ``[...]`` and requiring exactly one
-element) rejects trailing garbage such as ``{"id": 1} xyz``.
+re-parsing.  The variant parser stops after the first complete value, so
+two more checks reject trailing text: wrapped in ``[...]`` the message must
+be the only element, and wrapped in ``{"v": ...}`` the only value.  Text
+that closes one of the wrappers early breaks the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KIND_CORRUPT = "corrupt"
@@ -26,8 +29,22 @@ def parsed(value: Column) -> Column:
 
 def is_single_json_value(value: Column, v: Column) -> Column:
     """Valid JSON with nothing after the first value."""
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return v.isNotNull() & F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v"))
+    return v.isNotNull() & F.coalesce(element & member, F.lit(False))
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession):
+    """Expressions built inside read objects that repeat a key, which is valid
+    JSON; the last value counts.  The session's own setting returns after."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def is_object(value: Column, v: Column) -> Column:
@@ -44,11 +61,6 @@ def has_non_null(v: Column, path: str) -> Column:
     return x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(True))
 
 
-def message_kind(value: Column, v: Column) -> Column:
-    """corrupt, post, delete, limit, warning or other (for use on its own)."""
-    return _kind(is_single_json_value(value, v), F.json_object_keys(value), v)
-
-
 def _kind(single: Column, keys: Column, v: Column) -> Column:
     obj = single & keys.isNotNull()
     kind = F.when(~single, F.lit(KIND_CORRUPT))
@@ -67,7 +79,8 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
     several predicates.
     """
     value = F.col(value_col)
-    with_v = df.withColumn("_v", parsed(value))
+    with repeated_keys_allowed(df.sparkSession):
+        with_v = df.withColumn("_v", parsed(value))
     flags = F.struct(is_single_json_value(value, F.col("_v")).alias("_single"),
                      F.json_object_keys(value).alias("_keys"))
     out = with_v.select("*", F.inline(F.array(flags)))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 TOKEN_SPLIT_REGEX = r"[^\p{L}\p{M}\p{N}_]+"
 TOKEN_REGEX = r"^[\p{L}\p{M}\p{N}_]+$"
 
-# Python-side twin of TOKEN_REGEX, for validating terms given as arguments.
-_PY_TOKEN = re.compile(r"^[^\W]+$", re.UNICODE)
+# Unicode white space, which separates the terms of a capture spec.
+WHITE_SPACE = "[\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
 def text_tokens(text: Column) -> Column:
@@ -25,7 +25,7 @@ def text_tokens(text: Column) -> Column:
 
 def split_terms_col(terms: Column) -> Column:
     """Whitespace-separated terms of a spec, as written (empty pieces dropped)."""
-    return F.filter(F.split(terms, r"\s+"), lambda t: t != F.lit(""))
+    return F.filter(F.split(terms, WHITE_SPACE), lambda t: t != F.lit(""))
 
 
 def normalise_term_col(term: Column) -> Column:
@@ -35,7 +35,7 @@ def normalise_term_col(term: Column) -> Column:
 
 def split_terms(terms: str | None) -> list[str]:
     """Python twin of ``split_terms_col`` for terms passed as an argument."""
-    return [t for t in (terms or "").split() if t]
+    return [t for t in re.split(WHITE_SPACE, terms or "") if t]
 
 
 def normalise_term(term: str) -> str:

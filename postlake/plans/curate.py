@@ -67,17 +67,48 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
-def merge_schemas(a: T.StructType, b: T.StructType) -> T.StructType:
-    """Union of two conflict-free struct schemas, nested fields included."""
-    fields = {f.name: f for f in a.fields}
-    out = list(a.fields)
-    for f in b.fields:
-        if f.name not in fields:
-            out.append(f)
-        elif isinstance(f.dataType, T.StructType) and isinstance(fields[f.name].dataType, T.StructType):
-            merged = merge_schemas(fields[f.name].dataType, f.dataType)
-            out = [T.StructField(x.name, merged, True) if x.name == f.name else x for x in out]
-    return T.StructType(out)
+def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds all fields of both, inside structs and arrays too."""
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        other = {f.name: f.dataType for f in b.fields}
+        merged = [T.StructField(f.name, merge_types(f.dataType, other[f.name]) if f.name in other else f.dataType, True)
+                  for f in a.fields]
+        return T.StructType(merged + [f for f in b.fields if f.name not in a.fieldNames()])
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(merge_types(a.elementType, b.elementType), True)
+    return b if isinstance(a, T.NullType) else a
+
+
+def fit_to_table(new: T.DataType, table: T.DataType) -> T.DataType:
+    """``new`` with whole numbers read as decimals where the table has a decimal column."""
+    if isinstance(new, T.StructType) and isinstance(table, T.StructType):
+        known = {f.name: f.dataType for f in table.fields}
+        return T.StructType([T.StructField(f.name, fit_to_table(f.dataType, known[f.name]) if f.name in known else f.dataType, True)
+                             for f in new.fields])
+    if isinstance(new, T.ArrayType) and isinstance(table, T.ArrayType):
+        return T.ArrayType(fit_to_table(new.elementType, table.elementType), True)
+    return table if isinstance(new, T.LongType) and isinstance(table, T.DoubleType) else new
+
+
+def distinct_names(t: T.DataType) -> T.DataType:
+    """Names for SQL, which ignores case: of keys that differ only in case, the
+    first in code-point order keeps its name and the others get a number."""
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(distinct_names(t.elementType), True)
+    if not isinstance(t, T.StructType):
+        return t
+    taken = {f.name.lower() for f in t.fields}
+    names: dict[str, str] = {}
+    seen: set[str] = set()
+    for name in sorted(t.fieldNames()):
+        new, k = name, 2
+        if name.lower() in seen:
+            while (new := f"{name}_{k}").lower() in taken:
+                k += 1
+            taken.add(new.lower())
+        seen.add(new.lower())
+        names[name] = new
+    return T.StructType([T.StructField(names[f.name], distinct_names(f.dataType), True) for f in t.fields])
 
 
 def type_conflict(a: T.DataType, b: T.DataType, path: str = "") -> str | None:
@@ -177,10 +208,10 @@ class CurateJob:
                 (classified.where(~F.col("_obj")).select("path", "value").withColumn("run_id", F.lit(run_id))
                  .write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(self.quarantine_root))
             objects = classified.where("_obj")
-            written = 0
+            deduped = written = 0
             wrote = False
             if n_read - n_corrupt > 0:
-                written, schema = self._write_objects(objects, run_id, stats["shape"])
+                deduped, written, schema = self._write_objects(objects, run_id, stats["shape"])
                 wrote = True
                 full = T.StructType(self._schema.fields + [T.StructField("CreatedDate", T.DateType(), True),
                                                            T.StructField("run_id", T.LongType(), True)])
@@ -189,7 +220,7 @@ class CurateJob:
                 raise RuntimeError(f"curate run {run_id} stopped before its commit")
             self._commit(fresh, run_id)
             self._last_run = run_id
-            return RunReport(run_id, n_files, n_read, n_corrupt, written, written, wrote)
+            return RunReport(run_id, n_files, n_read, n_corrupt, deduped, written, wrote)
         finally:
             classified.unpersist()
 
@@ -199,20 +230,25 @@ class CurateJob:
         # any depth without a separate pass over the data.
         merged = variant_schema_to_type(shape_text) if shape_text and shape_text.startswith("OBJECT") else None
         shape = (prune_void(merged) if merged is not None else None) or T.StructType([])
-        rows = objects.select(F.from_json("value", shape).alias("_o")).select("_o.*")
+        existing = self.table_schema()
+        names = distinct_names(shape)
+        if existing is not None:
+            names = fit_to_table(names, existing)
+        rows = objects.select(F.from_json("value", shape).cast(names).alias("_o")).select("_o.*")
         if "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", F.lit(None).cast("string"))
-        existing = self.table_schema()
         if existing is not None:
             hit = type_conflict(rows.schema, existing)
             if hit:
                 raise ValueError(f"field {hit!r} has a different type in this run than in table {self.table}")
         out = (dedup_rows(rows).withColumn("CreatedDate", created_date("created_at"))
                .withColumn("run_id", F.lit(run_id).cast("long")))
-        out, obs = count_stage(out, "curate_written")
+        out, obs = count_stage(out, "curate_deduped")
         write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)
-        self._schema = merge_schemas(existing, rows.schema) if existing is not None else rows.schema
-        return int(obs.get["rows"]), out.schema
+        self._schema = merge_types(existing, rows.schema) if existing is not None else rows.schema
+        # Counted from the files themselves, not from what was handed to the writer.
+        written = self.spark.read.parquet(self.out_root).where(F.col("run_id") == run_id).count()
+        return int(obs.get["rows"]), written, out.schema
 
     def _commit(self, fresh: DataFrame, run_id: int) -> None:
         rows = fresh.select(F.lit(run_id).cast("long").alias("run_id"), "path",

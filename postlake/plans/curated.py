@@ -13,7 +13,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlake.functions.dates import created_date
 from postlake.functions.text import location_norm
@@ -24,6 +23,7 @@ from postlake.operators.nulls import drop_null_fields as _drop_null_fields
 from postlake.operators.nulls import kept_leaf_names, null_field_profile as _null_field_profile
 from postlake.session import read_table, scratch_path
 from postlake.sinks.files import write_partitioned
+from postlake.sources.tables import scan_partition
 
 DEFAULT_DAY = _dt.date(2024, 3, 14)
 
@@ -50,51 +50,23 @@ def write_curated_table(spark: SparkSession, posts: DataFrame, root: str) -> str
     return root
 
 
-# Curated tables already written in this application, keyed by the input
-# snapshot (application id and the posts files read), so every question
-# reads one partitioned table instead of re-curating the whole history.
-_CURATED_ROOTS: dict[tuple, tuple[str, T.StructType]] = {}
-
-
-def _curated(spark: SparkSession, data_dir: str) -> tuple[str, T.StructType]:
-    posts = load_posts(spark, data_dir)
-    key = (spark.sparkContext.applicationId, tuple(sorted(posts.inputFiles())))
-    hit = _CURATED_ROOTS.get(key)
-    if hit is None:
-        root = scratch_path(spark, "curated-posts")
-        write_curated_table(spark, posts, root)
-        schema = T.StructType(posts.schema.fields + [T.StructField("CreatedDate", T.DateType(), True)])
-        hit = _CURATED_ROOTS[key] = (root, schema)
-    return hit
-
-
-def curated_table(spark: SparkSession, data_dir: str) -> str:
-    """Root of the curated posts table partitioned by ``CreatedDate``.
-
-    Written once per input snapshot and application (de-duplicated rows
-    plus ``CreatedDate``); input files are treated as immutable, as raw and
-    typed zones are.
-    """
-    return _curated(spark, data_dir)[0]
-
-
 def curated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated posts (with ``CreatedDate``), read from the curated table.
+    """Curated posts of the table as it is now, with ``CreatedDate``.
 
-    Questions then read only the columns they use instead of shuffling
-    whole rows to de-duplicate the history again.
+    Nothing is kept between calls.  To ask many questions of one large
+    history, write it once with ``write_curated_table`` and read that.
     """
-    root, schema = _curated(spark, data_dir)
-    return spark.read.schema(schema).parquet(root)
+    return with_created_date(curate(load_posts(spark, data_dir)))
 
 
 def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
-    """One day of curated posts, read through partition pruning.
+    """One day of curated posts.
 
-    The day is a filter on the partition column, so the scan lists and
-    opens only that day's folder of the curated table.
+    The day is chosen before de-duplication (equal rows have equal dates),
+    so only that day's rows are shuffled.
     """
-    return curated_posts(spark, data_dir).where(F.col("CreatedDate") == F.lit(day))
+    posts = with_created_date(load_posts(spark, data_dir))
+    return curate(posts.where(F.col("CreatedDate") == F.lit(day)))
 
 
 # -- ranking questions --------------------------------------------------------
@@ -149,8 +121,10 @@ def daily_names_per_location(spark: SparkSession, data_dir: str, day: _dt.date =
 
 
 def scan_one_day(spark: SparkSession, data_dir: str, day: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One day's curated rows with the partition column kept."""
-    df = curated_day(spark, data_dir, day)
+    """Publish the curated table, then read one day's partition of it with
+    the partition column kept."""
+    root = write_curated_table(spark, load_posts(spark, data_dir), scratch_path(spark, "curated-posts"))
+    df = scan_partition(spark, root, CreatedDate=day)
     return df.select("id", "CreatedDate", "created_at",
                      F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
                      F.col("user.statuses_count").alias("statuses_count"), "repost_count")

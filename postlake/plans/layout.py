@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.plans.curated import curate, curated_table, load_posts, with_created_date
+from postlake.plans.curated import curate, load_posts, with_created_date, write_curated_table
 from postlake.session import scratch_path
 from postlake.sinks.files import parse_partition_spec, read_format, write_format, write_partitioned
 from postlake.sources.tables import query_table, register_table
@@ -81,7 +81,7 @@ POSTS_PER_DAY_LANG_SQL = (
 def query_published_table(spark: SparkSession, data_dir: str, start: _dt.date = _dt.date(2024, 3, 10),
                           end: _dt.date = _dt.date(2024, 3, 16)) -> DataFrame:
     """Publish the curated posts table, then answer posts per day and language in a date range."""
-    root = curated_table(spark, data_dir)
+    root = write_curated_table(spark, load_posts(spark, data_dir), scratch_path(spark, "published"))
     name = _table("posts_published")
     register_table(spark, name, root)
     return query_table(spark, POSTS_PER_DAY_LANG_SQL.format(table=name), start=start, end=end)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.session import read_table
+from postlake.session import read_table, scratch_path
 from postlake.sources.listing import folder_date, is_data_file, latest_listing, new_files
 
 
@@ -58,10 +61,27 @@ def bookmark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("changed_after_commit"))
 
 
-def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed data files no committed run processed, with their message counts."""
+def take_new_files(spark: SparkSession, data_dir: str, progress_root: str) -> DataFrame:
+    """Listed data files that no committed run and no earlier call with the
+    same ``progress_root`` returned, with their message counts.
+
+    The rows are written under ``progress_root`` in one commit and are the
+    progress themselves: a call that fails leaves nothing behind.
+    """
     listing, feed, bookmarks = _tables(spark, data_dir)
-    fresh = new_files(listing, bookmarks)
+    done = bookmarks.select("path")
+    try:
+        done = done.union(spark.read.parquet(f"{progress_root}/scan-*").select("path"))
+    except AnalysisException:  # the first call
+        pass
     per_path = feed.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    return (fresh.join(per_path, ["path"], "left")
-            .select("path", "size_bytes", "modified_at", F.coalesce("n", F.lit(0)).cast("long").alias("messages")))
+    fresh = (new_files(listing, done).join(per_path, ["path"], "left")
+             .select("path", "size_bytes", "modified_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("messages")))
+    scan = f"{progress_root}/scan-{uuid.uuid4().hex[:12]}"
+    fresh.write.parquet(scan)
+    return spark.read.schema(fresh.schema).parquet(scan)
+
+
+def scan_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files the next curate run would read, under progress of their own."""
+    return take_new_files(spark, data_dir, scratch_path(spark, "file-scans"))

@@ -21,14 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, progress state and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test run) is a private temporary folder created and set.
+    Uses the cluster's ``spark.checkpoint.dir``.  A local session without one
+    gets a private temporary folder; a cluster session is refused, because
+    its executors would each write to their own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="postlake-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -65,7 +65,7 @@ def scan_incremental(spark: SparkSession, root: str, checkpoint: str, on_batch,
 
     reader = (spark.readStream.format("binaryFile")
               .schema("path string, modificationTime timestamp, length bigint, content binary")
-              .option("recursiveFileLookup", "true").option("maxFileAge", "3650d"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", "1000000d"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     paths = reader.load(root).select("path", F.col("length").alias("size_bytes"),

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 def feed_stream(spark: SparkSession, path: str) -> DataFrame:
     """A stream over a folder of message files, or over one message file."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "1000000d")
     if path.endswith(".parquet") and not os.path.isdir(path):
         # A single file is streamed through a glob that matches only itself;
         # the file source wants a directory as its base path.
