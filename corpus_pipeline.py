@@ -30,7 +30,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """One document, the one with the largest id, of each group of identical texts.
     Rows without an id stay; rows that repeat id and text stay or go together."""
     copies = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    same = (docs["doc_id"] == F.col("_id")) & (digest_text(docs["text"]) == F.col("_digest"))
+    same = (docs["doc_id"] == copies["_id"]) & (digest_text(docs["text"]) == copies["_digest"])
     return docs.join(copies, same, "left_anti")
 
 
@@ -38,7 +38,7 @@ def separate_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """One document, the one with the smallest id, of each group of near duplicates:
     five-word shingles with a Jaccard similarity of 0.8 or more.  Rows without an id stay."""
     near = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(near, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(near, docs["doc_id"] == near["_id"], "left_anti")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

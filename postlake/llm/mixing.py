@@ -75,16 +75,15 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     ``n_chars``, if there, following a cut text.  Documents without words
     take part in no mix and go.
     """
-    plan = mix.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = docs.join(plan, docs["doc_id"] == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
+    plan = mix.where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    # Held in one struct, the documents' columns can have any names.
+    copies = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.doc_id") == plan["doc_id"]).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     # Split where a word ends, so that the pieces joined again are the text.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    head = F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")
-    text = F.when(words == F.col("_size"), F.col("text")).otherwise(head)
-    out = copies.withColumn("text", text)
+    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(words == F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), ""))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(words == F.col("_size"), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.when(words == F.col("size"), F.col("doc.n_chars")).otherwise(F.length(text).cast(docs.schema["n_chars"].dataType))
+    return copies.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -199,7 +199,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -
                     names=["label", "x", "size"])
 
     sample = labelled_sample(labels, "quality", sample_rows)
-    rows = (docs.join(F.broadcast(sample), "doc_id").select(F.col("label").cast("int"), "text")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("label").cast("int"), "text")
             .mapInArrow(features, "label int, x binary, size binary").toPandas())
     if rows["label"].nunique() < 2:
         return None

@@ -109,6 +109,7 @@ def redact(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFra
                 F.greatest(a["at"], s["end"]).alias("at")))
         return F.concat(step["out"], F.substring(text, (step["at"] + 1).cast("int"), F.lit(2**31 - 1)))
 
-    spans = found.where(F.size("secrets") > 0).select(F.col("doc_id").alias("_id"), "secrets").dropDuplicates(["_id"])
-    return docs.join(spans, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(cut(F.col("text"), F.col("secrets")))).select(*docs.columns)
+    spans = found.where(F.size("secrets") > 0).select("doc_id", "secrets").dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == spans["doc_id"], "left")
+    text = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(cut(F.col("doc.text"), F.col("secrets")))
+    return rows.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
