@@ -49,7 +49,7 @@ def labelled_sample(labels: DataFrame, label: str, rows: int, seed: int = 17) ->
 
 
 def running_total(df: DataFrame, group: str, value: str, keys: list[str], out: str,
-                  rows_per_slice: int = 200_000, seed: int = 29) -> DataFrame:
+                  rows_per_slice: int = 5_000, seed: int = 29) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``group``
     that come earlier in a random but repeatable order.
 
