@@ -68,19 +68,20 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | No
 
 
 # Options that make CSV a lossless text round trip: quotes escaped by
-# doubling, a null marker distinct from the empty string (which Spark
-# writes as ""), no trimming, and records that may span lines.
+# doubling, no trimming, and records that may span lines.  Nulls are empty
+# fields and empty strings are "".
 CSV_ROUND_TRIP = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
+# The reader's own null marker must differ from "", or it would read "" as null.
+CSV_READ = {**CSV_ROUND_TRIP, "nullValue": "\u0001null\u0001", "emptyValue": ""}
 
 
 def write_format(df: DataFrame, path: str, fmt: str, partition_cols=None, mode: str = "append") -> None:
@@ -103,5 +104,5 @@ def read_format(spark, path: str, fmt: str, schema) -> DataFrame:
     fmt = fmt.lower()
     r = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        r = r.options(**CSV_ROUND_TRIP)
+        r = r.options(**CSV_READ)
     return r.load(path)

@@ -11,6 +11,7 @@ from postlake.functions.geo import cells_of_rect
 from postlake.functions.text import split_terms, split_terms_col
 from postlake.plans import curated, rawzone
 from postlake.plans.curate import CurateJob
+from postlake.sinks.files import read_format, write_format
 
 
 def kinds(spark, *values):
@@ -88,3 +89,10 @@ def test_place_across_the_date_line_has_cells(spark):
 def test_terms_split_alike_everywhere(spark, terms):
     got = spark.createDataFrame([(terms,)], "t string").select(split_terms_col(F.col("t"))).first()[0]
     assert got == split_terms(terms)
+
+
+def test_csv_files_give_back_every_text(spark, tmp_path):
+    rows = [(1, "\\N"), (2, None), (3, ""), (4, 'a"b, c\n d '), (5, " x ")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    write_format(df, str(tmp_path / "csv"), "csv")
+    assert sorted(map(tuple, read_format(spark, str(tmp_path / "csv"), "csv", df.schema).collect())) == rows
