@@ -8,11 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlake.plans.curated import curate, load_posts, with_created_date, write_curated_table
 from postlake.session import scratch_path
-from postlake.sinks.files import parse_partition_spec, read_format, write_format, write_partitioned
+from postlake.sinks.files import read_format, read_partitioned, write_format, write_partitioned
 from postlake.sources.tables import query_table, register_table
 
 FORMAT_COLUMNS = "id bigint, created_at string, text string, lang string, screen_name string, location string"
@@ -25,10 +24,7 @@ def write_posts_partitioned(spark: SparkSession, data_dir: str, spec: str = " Cr
     df = with_created_date(load_posts(spark, data_dir))
     root = scratch_path(spark, "posts-partitioned")
     write_partitioned(df, root, spec, n=n)
-    cols = parse_partition_spec(spec)
-    schema = T.StructType([f for f in df.schema.fields if f.name not in cols]
-                          + [df.schema[c] for c in cols])
-    back = spark.read.schema(schema).parquet(root)
+    back = read_partitioned(spark, root, df.schema, spec)
     return back.select("id", "CreatedDate", "lang", F.col("user.id").alias("user_id"), "repost_count")
 
 
@@ -58,9 +54,11 @@ def _table(label: str) -> str:
 
 def publish_curated_table(spark: SparkSession, data_dir: str, split: _dt.date = _dt.date(2024, 3, 16)) -> DataFrame:
     """Two appends into one published table: older days without ``place``,
-    then everything else with all columns; the table is refreshed after each."""
-    cur = with_created_date(curate(load_posts(spark, data_dir)))
+    then everything else with all columns; the table is refreshed after each.
+    The history is de-duplicated once, into a table both appends read."""
     root = scratch_path(spark, "published")
+    with_created_date(curate(load_posts(spark, data_dir))).write.parquet(f"{root}-distinct")
+    cur = spark.read.parquet(f"{root}-distinct")
     name = _table("posts_published")
     early = F.col("CreatedDate") < F.lit(split)
     write_partitioned(cur.where(early).drop("place"), root, ["CreatedDate"])

@@ -8,8 +8,9 @@ write, not by funnelling everything through a few tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -45,18 +46,43 @@ def repartition_output(df: DataFrame, n: int | None, partition_cols: list[str])
             .drop("_salt"))
 
 
+def _flag(column: str) -> str:
+    return f"{column}_is_empty"
+
+
+def _mark_empty(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Folder names cannot tell an empty text from null: both go to the default
+    partition folder, and a flag in the files keeps them apart."""
+    texts = [c for c in cols if isinstance(df.schema[c].dataType, StringType)]
+    return df.withColumns({_flag(c): F.coalesce(F.col(f"`{c}`") == "", F.lit(False)) for c in texts}).withColumns(
+        {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in texts}) if texts else df
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_cols) -> DataFrame:
+    """Read back the columns of ``schema`` as ``write_partitioned`` got them, empty partition values included."""
+    cols = parse_partition_spec(partition_cols)
+    texts = [c for c in cols if isinstance(schema[c].dataType, StringType)]
+    stored = StructType([f for f in schema.fields if f.name not in cols]
+                        + [StructField(_flag(c), BooleanType()) for c in texts] + [schema[c] for c in cols])
+    df = spark.read.schema(stored).parquet(path)
+    return df.withColumns({c: F.when(F.col(_flag(c)), F.lit("")).otherwise(F.col(f"`{c}`")) for c in texts}).select(
+        *[F.col(f"`{c}`") for c in schema.fieldNames()]) if texts else df
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | None = None,
                       fmt: str = "parquet", mode: str = "append", options: dict | None = None) -> None:
     """Append ``df`` under ``path`` partitioned by ``partition_cols``.
 
     Parquet is Snappy-compressed.  Null partition values go to the default
-    partition folder.  No success marker files are written.
+    partition folder; in Parquet and ORC, empty texts do too, flagged in a
+    column ``<name>_is_empty`` that ``read_partitioned`` resolves.  No success
+    marker files are written.
     """
     cols = parse_partition_spec(partition_cols)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns not in the data: {missing}")
-    out = repartition_output(df, n, cols)
+    out = repartition_output(_mark_empty(df, cols) if fmt in ("parquet", "orc") else df, n, cols)
     w = out.write.mode(mode).format(fmt).options(**NO_SUCCESS_MARKER)
     if fmt == "parquet":
         w = w.option("compression", "snappy")

@@ -20,16 +20,18 @@ def landing_rows(messages: DataFrame, ts_col: str = "received_at", extra_partiti
 
 
 def land_raw(messages: DataFrame, root: str, ts_col: str = "received_at",
-             extra_partitions: tuple[str, ...] = ()) -> None:
+             extra_partitions: tuple[str, ...] = (), replace_dates: bool = False) -> None:
     """Append whole messages as gzip text lines under their UTC ingest date.
 
-    Appends only add new files; earlier files are never rewritten.  Rows
-    are rebalanced on the folder keys so one hot day is split over several
+    Appends only add new files; earlier files are never rewritten.  With
+    ``replace_dates`` the messages take the place of what their dates held, so
+    a job that owns whole dates can be run again.  Rows are rebalanced on the folder keys so one hot day is split over several
     files rather than one task.
     """
     rows = landing_rows(messages, ts_col, extra_partitions)
     keys = [*extra_partitions, "ingest_date"]
-    (rows.hint("rebalance", *keys).write.mode("append").options(**NO_SUCCESS_MARKER)
+    (rows.hint("rebalance", *keys).write.mode("overwrite" if replace_dates else "append")
+     .option("partitionOverwriteMode", "dynamic").options(**NO_SUCCESS_MARKER)
      .option("compression", "gzip").partitionBy(*keys).text(root))
 
 
