@@ -35,6 +35,19 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
+def first_per_group(df: DataFrame, group: list[str], order: str, k: int, rank_name: str = "position",
+                    slices: int = 64) -> DataFrame:
+    """First ``k`` rows of every group by the unique column ``order``, for any ``k``.
+
+    Spark limits groups before the shuffle only for small ``k``.  Here every
+    group is first ranked in hash slices, so one task never sorts all rows of a
+    hot group, and the final ranking gets at most ``slices * k`` rows of it.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(slices)))
+    firsts = top_per_group(sliced, [*group, "_slice"], [F.col(order)], k, rank_name)
+    return top_per_group(firsts.drop("_slice", rank_name), group, [F.col(order)], k, rank_name)
+
+
 def distinct_by_group(df: DataFrame, key: str, col: str, k: int | None = 10,
                       count_name: str = "count") -> DataFrame:
     """Exact distinct non-null ``col`` values per non-null ``key``; first ``k`` keys.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.dates import utc_date
 from postlake.operators import filters as flt
+from postlake.operators.topk import first_per_group
 from postlake.plans.curate import CurateJob, curated_columns
 from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec, load_specs
@@ -159,33 +160,33 @@ def _matching_feed(spark: SparkSession, data_dir: str, spec: flt.CaptureSpec) ->
     return posts.where(flt.spec_condition(spec, F.col("text"), F.col("coordinates"), F.col("place"), F.col("lang")))
 
 
+def capture_days(matching: DataFrame, size: int, root: str) -> DataFrame:
+    """Take each UTC arrival day's first ``size`` messages that ``root/log`` lacks
+    a day for, land them in ``root/raw`` and return the log.
+
+    Landing and logging both replace the day's own folder, so a run that
+    stopped between the two is simply run again.
+    """
+    spark = matching.sparkSession
+    log_root = f"{root}/log"
+    done = cap.read_log(spark, log_root).select("ingest_date").distinct()
+    days = matching.select("seq", "received_at", "value", utc_date("received_at").alias("ingest_date"))
+    taken = first_per_group(days.join(done, ["ingest_date"], "left_anti"), ["ingest_date"], "seq", size).cache()
+    try:
+        land_raw(taken, f"{root}/raw", replace_dates=True)
+        (taken.select("seq", "value", F.lit(0).cast("long").alias("batch_id"), "ingest_date")
+         .write.mode("overwrite").options(**cap.DYNAMIC).partitionBy("ingest_date").parquet(log_root))
+    finally:
+        taken.unpersist()
+    return cap.read_log(spark, log_root)
+
+
 def daily_captures(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> DataFrame:
     """One capture per UTC arrival day sharing one capture log: each day takes
     its first ``size`` matching messages; a day already in the log takes nothing."""
     spec = get_spec(spark, data_dir, spec_id)
     spec.validate()
-    root = scratch_path(spark, "daily-captures")
-    log_root, raw_root = f"{root}/log", f"{root}/raw"
-    size = spec.effective_size
-
-    def run_days() -> None:
-        done = cap.read_log(spark, log_root).select(F.col("ingest_date").alias("capture_date")).distinct()
-        m = _matching_feed(spark, data_dir, spec).select(
-            "seq", "received_at", "value", utc_date("received_at").alias("capture_date"))
-        m = m.join(done, ["capture_date"], "left_anti")
-        w = Window.partitionBy("capture_date").orderBy("seq")
-        taken = m.withColumn("position", F.row_number().over(w)).where(F.col("position") <= size).cache()
-        try:
-            land_raw(taken, raw_root)
-            (taken.select("seq", F.col("capture_date").alias("ingest_date"), "value",
-                          F.lit(0).cast("long").alias("batch_id"))
-             .write.mode("append").parquet(log_root))
-        finally:
-            taken.unpersist()
-
-    run_days()
-    run_days()  # a rerun of finished days takes nothing
-    log = cap.read_log(spark, log_root)
+    log = capture_days(_matching_feed(spark, data_dir, spec), spec.effective_size, scratch_path(spark, "daily-captures"))
     w = Window.partitionBy("ingest_date").orderBy("seq")
     return log.select(F.col("ingest_date").alias("capture_date"), "seq",
                       F.row_number().over(w).cast("int").alias("position"))
@@ -193,21 +194,20 @@ def daily_captures(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> D
 
 def capture_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid active spec takes its first ``size`` matching messages at once;
-    each spec's messages land in their own folder by ingest date."""
+    each spec's messages land in their own folder by ingest date.
+
+    Only message numbers are ranked.  The numbers taken are written first, so
+    the planner knows their size when it fetches the texts from the feed.
+    """
     specs = flt.valid_specs(load_specs(spark, data_dir)).where(F.col("active"))
     feed = spread_for_cpu(read_table(spark, data_dir, "feed_messages"))
     hits = flt.match_specs(posts_of(feed), specs, "seq")
-    sizes = F.broadcast(specs.select("spec_id", "eff_size"))
-    cap_all = specs.agg(F.max("eff_size")).first()[0] or 0
-    w = Window.partitionBy("spec_id").orderBy("seq")
-    ranked = (hits.withColumn("position", F.row_number().over(w))
-              .where(F.col("position") <= F.lit(int(cap_all)))
-              .join(sizes, ["spec_id"]).where(F.col("position") <= F.col("eff_size")))
-    taken = ranked.join(feed.select("seq", "received_at", "value"), ["seq"]).cache()
+    largest = int(specs.agg(F.max("eff_size")).first()[0] or 0)
+    ranked = (first_per_group(hits, ["spec_id"], "seq", largest)
+              .join(specs.select("spec_id", "eff_size"), ["spec_id"]).where(F.col("position") <= F.col("eff_size")))
     root = scratch_path(spark, "capture-all")
-    try:
-        land_raw(taken, f"{root}/raw", extra_partitions=("spec_id",))
-        taken.select("spec_id", "seq", F.col("position").cast("int")).write.parquet(f"{root}/taken")
-    finally:
-        taken.unpersist()
-    return spark.read.parquet(f"{root}/taken")
+    ranked.select("spec_id", "seq", F.col("position").cast("int")).write.parquet(f"{root}/taken")
+    taken = spark.read.parquet(f"{root}/taken")
+    texts = read_table(spark, data_dir, "feed_messages").select("seq", "received_at", "value")
+    land_raw(taken.join(texts, ["seq"]), f"{root}/raw", extra_partitions=("spec_id",))
+    return taken

@@ -6,11 +6,12 @@ rather than a sort of the batch.  What a batch takes is landed under
 ``ingest_date=<date>/batch_id=<k>`` and recorded in a capture log
 partitioned by ``batch_id``, both with dynamic partition overwrite, so a
 replayed batch rewrites its own files and nothing else.  Once the budget
-is spent later batches are skipped without reading their data.
+is spent the stream is stopped, so later batches are not read.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -37,11 +38,12 @@ def read_log(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def take_batch(df: DataFrame, batch_id: int, *, spark: SparkSession, budget: int, log_root: str,
-               raw_root: str | None, select: Callable[[DataFrame], DataFrame] | None) -> None:
+               raw_root: str | None, select: Callable[[DataFrame], DataFrame] | None) -> bool:
+    """Take what one batch adds; true when the budget is spent."""
     taken = read_log(spark, log_root).where(F.col("batch_id") < batch_id).count()
     remaining = budget - taken
     if remaining <= 0:
-        return
+        return True
     cand = select(df) if select is not None else df
     picked = (take_first(cand.select("seq", "received_at", "value"), remaining, [F.col("seq")])
               .select("seq", utc_date("received_at").alias("ingest_date"), "value",
@@ -53,6 +55,7 @@ def take_batch(df: DataFrame, batch_id: int, *, spark: SparkSession, budget: int
              .write.mode("overwrite").options(**DYNAMIC).options(**NO_SUCCESS_MARKER)
              .option("compression", "gzip").partitionBy("ingest_date", "batch_id").text(raw_root))
         picked.write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").parquet(log_root)
+        return picked.count() >= remaining
     finally:
         picked.unpersist()
 
@@ -68,10 +71,14 @@ def run_capture(spark: SparkSession, stream: DataFrame, budget: int, checkpoint:
     if budget < 1:
         raise ValueError("a capture must take at least one message")
 
+    spent = threading.Event()
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        take_batch(df, batch_id, spark=spark, budget=budget, log_root=log_root, raw_root=raw_root, select=select)
+        if not spent.is_set() and take_batch(df, batch_id, spark=spark, budget=budget, log_root=log_root,
+                                             raw_root=raw_root, select=select):
+            spent.set()
 
-    run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint)
+    run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint, done=spent.is_set)
     return read_log(spark, log_root)
 
 
