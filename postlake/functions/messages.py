@@ -61,6 +61,23 @@ def has_non_null(v: Column, path: str) -> Column:
     return x.isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(True))
 
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def version_key(v: Column) -> Column:
+    """A fixed-size key that two messages share exactly when their objects are
+    equal in every field: key order, formatting and escapes don't matter, a
+    missing key equals an explicit null, 1 equals 1.0, and 1 differs from "1".
+
+    It depends on the message alone, so jobs that run at different times agree.
+    ``v`` is a variant, which prints its keys in order, or a struct.  Strings are matched whole below, so
+    text that looks like JSON inside one is left alone.
+    """
+    text = F.regexp_replace(F.to_json(v), rf"({_JSON_STRING}(?!:null))|{_JSON_STRING}:null,?|\.0(?![0-9E])", "$1")
+    text = F.regexp_replace(text, rf"({_JSON_STRING})|,(?=\}})", "$1")
+    return F.sha2(text, 256)
+
+
 def _kind(single: Column, keys: Column, v: Column) -> Column:
     obj = single & keys.isNotNull()
     kind = F.when(~single, F.lit(KIND_CORRUPT))

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +128,20 @@ def type_conflict(a: T.DataType, b: T.DataType, path: str = "") -> str | None:
     return None if type(a) is type(b) else path
 
 
+def _distinct_objects(objects: DataFrame, typed: Column, shape_text: str | None) -> DataFrame:
+    """The typed objects as ``_o``, those equal in every field once.
+
+    A field of conflicting kinds becomes text in the table, which cannot tell
+    1 from "1".  When there is one, objects are compared by a version key that
+    reads it as it is.
+    """
+    if not shape_text or "VARIANT" not in shape_text:
+        return dedup_rows(objects.select(typed.alias("_o")))
+    shape = prune_void(variant_schema_to_type(shape_text, mixed="VARIANT"))
+    key = msg.version_key(F.from_json("value", shape))
+    return objects.select(typed.alias("_o"), key.alias("_key")).dropDuplicates(["_key"])
+
+
 class CurateJob:
     """Incremental curate runs sharing one output folder, table and progress store."""
 
@@ -186,14 +200,18 @@ class CurateJob:
             done = done.unionByName(committed.select("path"))
         staging = f"{self.progress_root.rstrip('/')}_staging/run_id={run_id}"
         listed = Observation("curate_new_files")
-        (new_files(listing, done).select("path").observe(listed, F.count(F.lit(1)).alias("n"))
+        (new_files(listing, done).select("path")
+         .observe(listed, F.count(F.lit(1)).alias("n"), F.min("path").alias("first"), F.max("path").alias("last"))
          .write.mode("overwrite").parquet(staging))
         fresh = spark.read.parquet(staging)
         n_files = int(listed.get["n"])
         if n_files == 0:
             return RunReport(run_id, 0, 0, 0, 0, 0, False)
 
-        batch = lines.join(fresh, ["path"], "left_semi")
+        # Paths hold the landing date, so new files lie close together: the range
+        # reaches the scan, which skips the files or row groups outside it.
+        batch = (lines.where(F.col("path").between(listed.get["first"], listed.get["last"]))
+                 .join(fresh, ["path"], "left_semi"))
         nonblank = F.coalesce(~F.col("value").rlike(r"^\s*$"), F.lit(False))
         classified = msg.classify(batch.where(nonblank)).drop("kind")
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -234,14 +252,14 @@ class CurateJob:
         names = distinct_names(shape)
         if existing is not None:
             names = fit_to_table(names, existing)
-        rows = objects.select(F.from_json("value", shape).cast(names).alias("_o")).select("_o.*")
+        rows = _distinct_objects(objects, F.from_json("value", shape).cast(names), shape_text).select("_o.*")
         if "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", F.lit(None).cast("string"))
         if existing is not None:
             hit = type_conflict(rows.schema, existing)
             if hit:
                 raise ValueError(f"field {hit!r} has a different type in this run than in table {self.table}")
-        out = (dedup_rows(rows).withColumn("CreatedDate", created_date("created_at"))
+        out = (rows.withColumn("CreatedDate", created_date("created_at"))
                .withColumn("run_id", F.lit(run_id).cast("long")))
         out, obs = count_stage(out, "curate_deduped")
         write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)

@@ -9,13 +9,13 @@ does not parse (empty, blank, truncated, trailing text) is ``corrupt``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date, utc_date
-from postlake.functions.schema import typed_leaves, variant_schema_to_type, void_to_string
+from postlake.functions.schema import typed_leaves, variant_schema_to_type
 from postlake.session import read_table, spread_for_cpu
 
 # Post fields the feed analyses read, as (name, variant path, type).
@@ -60,12 +60,6 @@ def object_schema(objects: DataFrame, variant_col: str = "_v") -> T.StructType:
     return variant_schema_to_type(s)
 
 
-def canonical(value: F.Column, schema: T.StructType) -> F.Column:
-    """A post as a typed struct: key order, formatting and escapes no longer
-    matter and a missing key equals an explicit null."""
-    return F.from_json(value, void_to_string(schema))
-
-
 # -- queries -------------------------------------------------------------------
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +80,8 @@ def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post id: deliveries, distinct versions, first and last seq."""
     p = feed_posts(spark, data_dir)
-    schema = object_schema(p)
-    versions = (p.select("id", "seq", canonical(F.col("value"), schema).alias("obj"))
-                .groupBy("id", "obj")
+    versions = (p.select("id", "seq", msg.version_key(F.col("_v")).alias("version"))
+                .groupBy("id", "version")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")))
     return versions.groupBy("id").agg(
         F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("versions"),
@@ -124,13 +117,19 @@ def deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw file and top-level key: posts that carry it, and carry it non-null."""
+    """Per raw file and top-level key: posts that carry it, and carry it non-null.
+
+    Each post also yields one row without a key, which counts the file's posts
+    in the same pass; a post has at least its ``id``, so no file is lost.
+    """
     p = msg.posts_only(load_feed(spark, data_dir)).select("path", "value")
-    kv = p.select("path", F.explode(F.from_json("value", "map<string,string>")).alias("key", "val"))
-    per_key = kv.groupBy("path", "key").agg(
-        F.count(F.lit(1)).alias("present"), F.count("val").alias("non_null"))
-    per_path = p.groupBy("path").agg(F.count(F.lit(1)).alias("posts"))
-    return per_key.join(per_path, ["path"]).select("path", "key", "present", "non_null", "posts")
+    entries = F.transform(F.map_entries(F.from_json("value", "map<string,string>")),
+                          lambda e: F.struct(e["key"].alias("key"), e["value"].alias("val")))
+    post = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("val"))
+    counts = (p.select("path", F.inline(F.array_append(entries, post))).groupBy("path", "key")
+              .agg(F.count(F.lit(1)).alias("present"), F.count("val").alias("non_null")))
+    posts = F.max(F.when(F.col("key").isNull(), F.col("present"))).over(Window.partitionBy("path"))
+    return counts.withColumn("posts", posts).where(F.col("key").isNotNull())
 
 
 def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date, utc_hour
 from postlake.operators import filters as flt
-from postlake.plans.feed import canonical, object_schema, posts_of
+from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec
-from postlake.session import scratch_path, spread_for_cpu
+from postlake.session import scratch_path
 from postlake.sinks.files import NO_SUCCESS_MARKER
 from postlake.sinks.land import landing_rows
 from postlake.streaming.source import feed_stream, run_until_caught_up, snapshot_writer
@@ -71,37 +71,41 @@ def run_message_kinds(spark: SparkSession, feed_path: str, out: str, checkpoint:
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
 
 
-def _version_key(value, schema):
-    """A fixed-size key for a post version: SHA-256 of its canonical JSON."""
-    return F.sha2(F.to_json(canonical(value, schema)), 256)
-
-
-def run_dedup_deliveries(spark: SparkSession, feed_path: str, schema, out: str, checkpoint: str) -> None:
+def run_dedup_deliveries(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
     """Keep, per post version, its first delivery (smallest ``seq``).
 
-    The state holds one small row per version key; since the feed arrives
-    in ``seq`` order the smallest ``seq`` is the first arrival.
+    The state holds one small row per version key.  A batch writes only the
+    versions it delivered, into its own ``batch_id`` folder, which a replay
+    replaces; ``read_first_deliveries`` gives one row per version.
     """
     posts = posts_of(feed_stream(spark, feed_path))
-    firsts = (posts.select("seq", "id", _version_key(F.col("value"), schema).alias("k"))
+    firsts = (posts.select("seq", "id", msg.version_key(F.col("_v")).alias("k"))
               .groupBy("k").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("f"))
               .select("k", "f.seq", "f.id"))
-    run_until_caught_up(firsts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
+
+    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """``seq`` and ``id`` of the first delivery of every post version."""
+    seen = spark.read.schema("k string, seq bigint, id bigint, batch_id bigint").parquet(out)
+    return (seen.groupBy("k").agg(F.min_by(F.struct("seq", "id"), F.col("seq")).alias("f"))
+            .select("f.seq", "f.id"))
 
-def run_location_counts(spark: SparkSession, feed_path: str, schema, out: str, checkpoint: str) -> None:
+
+def run_location_counts(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
     """Update distinct-post-version counts per author location."""
     posts = posts_of(feed_stream(spark, feed_path))
-    versions = (posts.select("location", _version_key(F.col("value"), schema).alias("k"))
+    versions = (posts.select("location", msg.version_key(F.col("_v")).alias("k"))
                 .where(F.col("location").isNotNull()).dropDuplicates(["k"]))
     counts = versions.groupBy("location").agg(F.count(F.lit(1)).alias("posts"))
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)), checkpoint)
 
 
-def _post_schema(spark, feed_path):
-    return object_schema(msg.posts_only(spread_for_cpu(spark.read.parquet(feed_path))))
-
-
 # -- the questions, each run and then restarted from its checkpoint -----------
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,19 +143,17 @@ def stream_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated deliveries of the same post version, keeping the first arrival."""
-    schema = _post_schema(spark, _feed_path(data_dir))
     root = scratch_path(spark, "stream-dedup")
-    out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-    _twice(lambda: run_dedup_deliveries(spark, _feed_path(data_dir), schema, out, ck))
-    return spark.read.parquet(out).select("seq", "id")
+    out, ck = f"{root}/first", f"{root}/checkpoint"
+    _twice(lambda: run_dedup_deliveries(spark, _feed_path(data_dir), out, ck))
+    return read_first_deliveries(spark, out)
 
 
 def stream_top_locations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top author locations over distinct post versions, kept up to date."""
-    schema = _post_schema(spark, _feed_path(data_dir))
     root = scratch_path(spark, "stream-top-loc")
     out, ck = f"{root}/snapshot", f"{root}/checkpoint"
-    _twice(lambda: run_location_counts(spark, _feed_path(data_dir), schema, out, ck))
+    _twice(lambda: run_location_counts(spark, _feed_path(data_dir), out, ck))
     return spark.read.parquet(out).orderBy(F.desc("posts"), F.asc("location")).limit(k)
 
 

@@ -1,5 +1,6 @@
 """Small rows with known answers for cases that broke jobs before.  All rows are made up for the tests."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,9 +10,14 @@ from postlake.functions import messages as msg
 from postlake.functions.csvtext import parse_csv_bodies
 from postlake.functions.geo import cells_of_rect
 from postlake.functions.text import split_terms, split_terms_col
-from postlake.plans import curated, rawzone
+from postlake.operators.topk import first_per_group
+from postlake.plans import curated, feed, rawzone
 from postlake.plans.curate import CurateJob
-from postlake.sinks.files import read_format, write_format
+from postlake.plans.jobs import capture_days
+from postlake.sinks.files import read_format, read_partitioned, write_format, write_partitioned
+from postlake.streaming import feed_jobs
+from postlake.streaming.capture import run_capture
+from postlake.streaming.source import feed_stream
 
 
 def kinds(spark, *values):
@@ -96,3 +102,92 @@ def test_csv_files_give_back_every_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, text string")
     write_format(df, str(tmp_path / "csv"), "csv")
     assert sorted(map(tuple, read_format(spark, str(tmp_path / "csv"), "csv", df.schema).collect())) == rows
+
+
+SAME = ['{"id":1,"x":1,"t":"a"}', '{ "t":"\\u0061", "x":1.0, "id":1, "n":null}', '{"n":null,"id":1,"x":1,"t":"a","m":null}']
+OTHER = ['{"id":1,"x":"1","t":"a"}', '{"id":1,"x":1.5,"t":"a"}', '{"id":1,"x":1,"t":"a","d":{"n":null}}',
+         '{"id":1,"x":1,"t":"a","d":[null]}', '{"id":1,"x":1,"t":":null,"}', '{"id":1,"x":1,"t":"\\"n\\":null,"}']
+
+
+def test_version_key_tells_versions_apart(spark):
+    df = spark.createDataFrame([(v,) for v in SAME + OTHER], "value string")
+    keys = [r[0] for r in df.select(msg.version_key(F.try_parse_json("value"))).collect()]
+    assert len(set(keys[:len(SAME)])) == 1 and len(set(keys)) == 1 + len(OTHER)
+
+
+def feed_file(spark, folder, name, values, first_seq, day=1):
+    """One message file with the given values, older than files named later."""
+    rows = [(first_seq + i, dt.datetime(2024, 3, day), name, i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "seq bigint, received_at timestamp, path string, line_no int, value string")
+    df.coalesce(1).write.mode("append").parquet(folder)
+    return df
+
+
+def test_deliveries_count_versions_of_unlike_kinds(spark, tmp_path):
+    feed_file(spark, str(tmp_path / "feed_messages.parquet"), "a", SAME + OTHER[:2], 10)
+    assert [tuple(r) for r in feed.delivery_duplicates(spark, str(tmp_path)).collect()] == [(1, 5, 3, 10, 14)]
+
+
+def test_redelivery_after_restart_with_new_types(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    feed_file(spark, src, "a", ['{"id":1,"x":1}'], 0)
+    feed_jobs.run_dedup_deliveries(spark, src, out, ck)
+    feed_file(spark, src, "b", ['{"id":1,"x":1}', '{"id":2,"x":2.5}'], 1)
+    feed_jobs.run_dedup_deliveries(spark, src, out, ck)
+    assert sorted(map(tuple, feed_jobs.read_first_deliveries(spark, out).collect())) == [(0, 1), (2, 2)]
+
+
+def test_curate_keeps_versions_of_unlike_kinds(spark, tmp_path):
+    job, (report,) = run_curate(spark, str(tmp_path), SAME + OTHER[:1] + ['{"id":2}'])
+    assert report.written == 3 and spark.table(job.table).where("id = 1").count() == 2
+
+
+def test_key_presence_counts_posts_once(spark, tmp_path):
+    feed_file(spark, str(tmp_path / "feed_messages.parquet"), "a", ['{"id":1,"x":null}', '{"id":2}', "[]"], 0)
+    got = feed.key_presence_by_file(spark, str(tmp_path)).select("path", "key", "present", "non_null", "posts")
+    assert sorted(map(tuple, got.collect())) == [("a", "id", 2, 2, 2), ("a", "x", 1, 0, 2)]
+
+
+def test_empty_partition_values_come_back(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, "en")]
+    df = spark.createDataFrame(rows, "id int, lang string")
+    write_partitioned(df, str(tmp_path / "out"), "lang", n=1)
+    assert sorted(map(tuple, read_partitioned(spark, str(tmp_path / "out"), df.schema, "lang").collect())) == rows
+
+
+def test_capture_stops_reading_when_its_budget_is_spent(spark, tmp_path):
+    src = str(tmp_path / "feed")
+    for k in range(6):
+        feed_file(spark, src, str(k), [str(10 * k + i) for i in range(10)], 10 * k)
+    for f in os.listdir(src):  # files arrive in the order of their messages
+        if f.endswith(".parquet"):
+            first = spark.read.parquet(f"{src}/{f}").agg(F.min("seq")).first()[0]
+            os.utime(f"{src}/{f}", (1_700_000_000 + first, 1_700_000_000 + first))
+    read = []
+
+    def note(df):
+        read.extend(r["seq"] for r in df.select("seq").collect())
+        return df
+
+    taken = run_capture(spark, feed_stream(spark, src, files_per_batch=1), 15, str(tmp_path / "ck"), str(tmp_path / "log"),
+                        raw_root=str(tmp_path / "raw"), select=note)
+    assert sorted(r["seq"] for r in taken.collect()) == list(range(15))
+    assert sorted(r["value"] for r in spark.read.text(str(tmp_path / "raw")).collect()) == sorted(map(str, range(15)))
+    assert sorted(read) == list(range(20))
+
+
+def test_daily_capture_stopped_before_its_log_runs_again(spark, tmp_path):
+    messages = feed_file(spark, str(tmp_path / "feed"), "a", list("abc"), 0).unionByName(
+        feed_file(spark, str(tmp_path / "feed"), "b", list("de"), 3, day=2))
+    capture_days(messages.where("seq < 3"), 2, str(tmp_path / "run"))
+    os.rename(tmp_path / "run/log", tmp_path / "run/lost-log")
+    for _ in range(2):
+        log = capture_days(messages, 2, str(tmp_path / "run"))
+    assert sorted(r["seq"] for r in log.collect()) == [0, 1, 3, 4]
+    assert sorted(r["value"] for r in spark.read.text(str(tmp_path / "run/raw")).collect()) == list("abde")
+
+
+def test_first_rows_of_a_hot_group(spark):
+    df = spark.range(5000).select(F.when(F.col("id") % 100 == 0, "b").otherwise("a").alias("g"), "id")
+    got = first_per_group(df, ["g"], "id", 2000).groupBy("g").agg(F.count("*"), F.max("id"), F.max("position"))
+    assert sorted(map(tuple, got.collect())) == [("a", 2000, 2020, 2000), ("b", 50, 4900, 50)]

@@ -92,12 +92,13 @@ def test_stream_dedup_matches_batch_versions(spark, sf001):
 
 
 def test_stream_top_locations_matches_batch(spark, sf001):
+    from postlake.functions.schema import void_to_string
     from postlake.plans import feed
     from postlake.streaming import feed_jobs
 
     posts = feed.feed_posts(spark, sf001)
     schema = feed.object_schema(posts)
-    distinct = posts.select("location", feed.canonical(F.col("value"), schema).alias("o")).distinct()
+    distinct = posts.select("location", F.from_json("value", void_to_string(schema)).alias("o")).distinct()
     want = (distinct.where(F.col("location").isNotNull()).groupBy("location").count()
             .orderBy(F.desc("count"), F.asc("location")).limit(5).collect())
     got = feed_jobs.stream_top_locations(spark, sf001).collect()
