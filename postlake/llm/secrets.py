@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -20,7 +22,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = re.compile(
     r"(?ai:password|passwd|passphrase|pwd|secret|token|api[_-]?key|private[_ -]?key|access[_ -]?key|credential|"
     r"bearer|authorization|signature|session[_-]?id|client[_-]?id|connection[_-]?string)")
-VALUE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+VALUE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 # Names that code around a credential is made of; the compressor knows them beforehand.
 IDENTIFIERS = (
     "access_key access_token account admin api_key application auth authorization base64 bearer callback certificate "
@@ -46,18 +50,30 @@ def novelty(value: str, around: str, level: int = 3) -> float:
 
 def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: int, window: int) -> Iterator[tuple[int, int]]:
     """Spans of incompressible strings up to ``reach`` characters after a
-    sensitive word, apart from those that overlap ``known`` ones."""
-    done = 0
+    sensitive word, apart from those that overlap ``known`` ones.
+
+    Words and strings are both read once, in order, so the time grows with
+    the length of the text.
+    """
+    known = sorted(known)
+    starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+    runs = VALUE.finditer(text)
+    run = next(runs, None)
     for word in SENSITIVE.finditer(text):
-        for m in VALUE.finditer(text, max(word.end(), done)):
-            if m.start() > word.end() + reach:
-                break
-            done = m.end()
-            if any(a < m.end() and m.start() < b for a, b in known):
+        while run is not None and run.start() <= word.end() + reach:
+            start, end = max(run.start(), word.end()), run.end()
+            value = text[start:end]
+            run = next(runs, None)
+            if len(value) < SHORTEST or not (DIGIT.search(value) and LETTER.search(value)):
+                continue
+            before = bisect_left(starts, end)
+            if before and ends[before - 1] > start:
                 continue
-            around = text[max(0, m.start() - window):m.start()] + text[m.end():m.end() + window]
-            if novelty(m[0], around) >= least:
-                yield m.span()
+            around = text[max(0, start - window):start] + text[end:end + window]
+            if novelty(value, around) >= least:
+                yield start, end
+        if run is None:
+            break
 
 
 # Plain searches for these tell quickly that a text needs neither slow pattern.
