@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BYTE_ORDER_MARK = "\ufeff"
 QUOTE, FIELD, RECORD = '"q', '"f', '"r'
@@ -48,3 +49,13 @@ def parse_csv_bodies(df: DataFrame, columns: list[str], key: str = "file_id", bo
         return F.when(at > 0, F.try_element_at("_fields", at.cast("int"))).alias(name)
 
     return parsed.select(key, "record_no", F.size("_fields").alias("n_fields"), *[field(c) for c in columns])
+
+
+def typed_text(c: Column, kind: T.DataType) -> Column:
+    """``c`` as written for text columns; a whole number (an optional minus sign
+    and digits) that fits the type for integer columns, else null."""
+    if isinstance(kind, T.StringType):
+        return c
+    if isinstance(kind, T.IntegralType):
+        c = F.when(c.rlike(r"^-?[0-9]+$"), c)
+    return c.try_cast(kind)

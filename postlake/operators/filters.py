@@ -186,8 +186,9 @@ def posts_in_boxes(posts: DataFrame, boxes: DataFrame, key: str, carry: tuple[st
     return j.where(hit).select(key, *carry, "spec_id", "box_no").distinct()
 
 
-def match_specs(posts: DataFrame, specs: DataFrame, key: str) -> DataFrame:
-    """(key, spec_id) for every post that a spec matches: (keyword or box) and language.
+def match_any_language(posts: DataFrame, specs: DataFrame, key: str) -> DataFrame:
+    """(key, lang, spec_id) for every post that has a spec's keyword or lies in one
+    of its boxes, whatever its language; rows can repeat.
 
     ``posts`` needs ``key``, ``text``, ``coordinates``, ``place`` and ``lang``;
     ``specs`` is the output of ``valid_specs``.  Each post is read once: its
@@ -211,7 +212,12 @@ def match_specs(posts: DataFrame, specs: DataFrame, key: str) -> DataFrame:
     is_box = F.col("k").startswith("c:")
     inside = geo.located_in(F.col("coordinates"), F.col("place"), F.col("west"), F.col("south"),
                             F.col("east"), F.col("north"))
-    hits = j.where(~is_box | inside).select(key, "lang", "spec_id")
+    return j.where(~is_box | inside).select(key, "lang", "spec_id")
+
+
+def match_specs(posts: DataFrame, specs: DataFrame, key: str) -> DataFrame:
+    """(key, spec_id) for every post that a spec matches: (keyword or box) and language."""
+    hits = match_any_language(posts, specs, key)
     langs = broadcast_if_small(specs.select("spec_id", "eff_languages"))
     hits = hits.join(langs, ["spec_id"]).where(F.coalesce(F.array_contains("eff_languages", F.col("lang")), F.lit(False)))
     return hits.select(key, "spec_id").distinct()

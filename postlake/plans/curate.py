@@ -11,7 +11,8 @@ One run:
 5. keeps rows equal in every remaining field once (key order, formatting
    and missing-versus-null no longer matter once typed);
 6. adds ``CreatedDate``, the UTC date of ``created_at``;
-7. writes Snappy Parquet partitioned by ``CreatedDate`` and ``run_id``;
+7. writes Snappy Parquet partitioned by ``CreatedDate`` and ``run_id``, or
+   the format and partition columns the job was given;
 8. registers or refreshes the SQL table; and only then
 9. commits the processed files to the progress table.
 
@@ -20,6 +21,9 @@ last committed id plus one, so a run that failed after its write and
 before its commit is replayed under the same id, and dynamic partition
 overwrite replaces exactly the failed attempt's files.  Earlier runs'
 folders are never touched.
+
+CSV sources take the same way: each file's text is split into records of
+named columns instead of steps 2 to 4.
 """
 
 from __future__ import annotations
@@ -33,14 +37,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake.functions import messages as msg
+from postlake.functions.csvtext import parse_csv_bodies, typed_text
 from postlake.functions.dates import created_date
 from postlake.functions.schema import prune_void, variant_schema_to_type
 from postlake.operators.dedup import count_stage, dedup_rows
-from postlake.sinks.files import write_partitioned
+from postlake.sinks.files import READ_OPTIONS, parse_partition_spec, read_partitioned, stored_schema, write_partitioned
 from postlake.sources.listing import new_files
-from postlake.sources.tables import register_table
+from postlake.sources.tables import register_table, table_location
 
 PROGRESS_SCHEMA = "run_id bigint, path string, committed_at timestamp"
+QUARANTINE_SCHEMA = "path string, line_no bigint, value string, reason string, run_id bigint"
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
@@ -55,12 +61,12 @@ class RunReport:
     wrote: bool
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame | None:
     try:
-        r = spark.read
+        r = spark.read.format(fmt).options(mergeSchema="true", **READ_OPTIONS.get(fmt, {}))
         if schema:
             r = r.schema(schema)
-        df = r.parquet(path)
+        df = r.load(path)
         _ = df.schema
         return df
     except AnalysisException:
@@ -142,17 +148,35 @@ def _distinct_objects(objects: DataFrame, typed: Column, shape_text: str | None)
     return objects.select(typed.alias("_o"), key.alias("_key")).dropDuplicates(["_key"])
 
 
+def whole_listing(lines: DataFrame) -> DataFrame:
+    """A listing of every file that ``lines`` has, for runs over a whole zone."""
+    return lines.select("path").distinct().select(
+        "path", F.lit(None).cast("long").alias("size_bytes"),
+        F.lit(None).cast("timestamp").alias("modified_at"), F.lit(None).cast("long").alias("file_id"))
+
+
 class CurateJob:
-    """Incremental curate runs sharing one output folder, table and progress store."""
+    """Incremental curate runs sharing one output folder, table and progress store.
+
+    ``partition_cols`` (a list or one comma-separated text) and ``write_format``
+    (parquet, orc, json, or csv for flat rows) set the output's layout, and
+    ``n`` the most files per leaf folder.  With ``csv_schema``, a DDL text of
+    the columns to take, the sources are CSV files instead of JSON lines.
+    A table that ``rewrite`` has moved is continued where it is now.
+    """
 
     def __init__(self, spark: SparkSession, out_root: str, progress_root: str, table: str,
-                 quarantine_root: str | None = None, n: int | None = None):
+                 quarantine_root: str | None = None, n: int | None = None, partition_cols="CreatedDate",
+                 write_format: str = "parquet", csv_schema: str | None = None):
         self.spark = spark
-        self.out_root = out_root
+        self.out_root = table_location(spark, table) or out_root
         self.progress_root = progress_root
         self.quarantine_root = quarantine_root or progress_root.rstrip("/") + "_quarantine"
         self.table = table
         self.n = n
+        self.partition_cols = [*parse_partition_spec(partition_cols), "run_id"]
+        self.write_format = write_format
+        self.csv_schema = csv_schema
         # Known after the first look at the stores, then kept up to date by
         # this job's own commits and writes (it is the single writer).
         self._last_run: int | None = None
@@ -171,25 +195,51 @@ class CurateJob:
         return self._last_run + 1
 
     def table_schema(self) -> T.StructType | None:
-        """The merged schema of every file written so far (partition columns excluded)."""
+        """The merged schema of every file written so far (``CreatedDate`` and ``run_id`` excluded)."""
         if self._schema is None:
-            df = _read_or_none(self.spark, self.out_root)
+            df = _read_or_none(self.spark, self.out_root, fmt=self.write_format)
             if df is None:
                 return None
-            merged = self.spark.read.option("mergeSchema", "true").parquet(self.out_root).schema
-            self._schema = T.StructType([f for f in merged.fields if f.name not in ("CreatedDate", "run_id")])
+            flags = {f"{c}_is_empty": c for c in self.partition_cols if f"{c}_is_empty" in df.columns}
+            self._schema = T.StructType([
+                T.StructField(f.name, T.StringType() if f.name in flags.values() else f.dataType, True)
+                for f in df.schema.fields if f.name not in ("CreatedDate", "run_id", *flags)])
         return self._schema
 
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.table_schema().fields + [T.StructField("CreatedDate", T.DateType(), True),
+                                                          T.StructField("run_id", T.LongType(), True)])
+
     def read_table(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, self.out_root)
-        return None if df is None else self.spark.read.option("mergeSchema", "true").parquet(self.out_root)
+        """The table's rows with every value as it was written, or None before the first write."""
+        if self.table_schema() is None:
+            return None
+        return read_partitioned(self.spark, self.out_root, self._full_schema(), self.partition_cols, self.write_format)
+
+    def quarantined(self) -> DataFrame:
+        """The lines set aside so far, with their file, line number and reason."""
+        df = _read_or_none(self.spark, self.quarantine_root, QUARANTINE_SCHEMA)
+        return df if df is not None else self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+    def rewrite(self, rows: DataFrame, out_root: str) -> None:
+        """Replace the table's rows: write ``rows`` to the new folder ``out_root``, then point the table there.
+
+        The switch is one catalog change, so a rewrite that stops midway leaves
+        the table as it was.  The old files stay until you delete them.
+        """
+        write_partitioned(rows, out_root, self.partition_cols, n=self.n, fmt=self.write_format,
+                          mode="errorifexists")
+        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{out_root}'")
+        self.spark.catalog.refreshTable(self.table)
+        self.out_root = out_root
 
     # -- one run --------------------------------------------------------------
     def run(self, lines: DataFrame, listing: DataFrame, committed: DataFrame | None = None,
             fail_after_write: bool = False) -> RunReport:
         """Curate the lines of listed files not yet committed.
 
-        ``lines`` has ``path`` and ``value`` (one line of that file);
+        ``lines`` has ``path`` and ``value`` (one line of that file, or the whole
+        text of a CSV file) and may have ``line_no``;
         ``listing`` has ``path``, ``size_bytes``, ``modified_at``, ``file_id``;
         ``committed`` optionally adds paths committed elsewhere.
         """
@@ -212,9 +262,29 @@ class CurateJob:
         # reaches the scan, which skips the files or row groups outside it.
         batch = (lines.where(F.col("path").between(listed.get["first"], listed.get["last"]))
                  .join(fresh, ["path"], "left_semi"))
+        n_corrupt = deduped = written = 0
+        if self.csv_schema:
+            rows = self._csv_rows(batch)
+            n_read = rows.count()
+            if n_read:
+                deduped, written = self._write_rows(dedup_rows(rows), run_id)
+        else:
+            n_read, n_corrupt, deduped, written = self._run_json(batch, run_id)
+        if fail_after_write:
+            raise RuntimeError(f"curate run {run_id} stopped before its commit")
+        self._commit(fresh, run_id)
+        self._last_run = run_id
+        return RunReport(run_id, n_files, n_read, n_corrupt, deduped, written, n_read > n_corrupt)
+
+    def _csv_rows(self, batch: DataFrame) -> DataFrame:
+        columns = T.StructType.fromDDL(self.csv_schema)
+        records = parse_csv_bodies(batch, columns.fieldNames(), key="path", body="value")
+        return records.select(*[typed_text(F.col(f.name), f.dataType).alias(f.name) for f in columns.fields])
+
+    def _run_json(self, batch: DataFrame, run_id: int) -> tuple[int, int, int, int]:
+        """Quarantine and write one batch of lines; returns the rows read, corrupt, left after dedup and written."""
         nonblank = F.coalesce(~F.col("value").rlike(r"^\s*$"), F.lit(False))
-        classified = msg.classify(batch.where(nonblank)).drop("kind")
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = msg.classify(batch.where(nonblank)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One pass gives the line counts and the merged shape of the objects.
             stats = classified.agg(
@@ -223,26 +293,18 @@ class CurateJob:
                 F.schema_of_variant_agg(F.when(F.col("_obj"), F.col("_v"))).alias("shape")).first()
             n_read, n_corrupt = int(stats["read"]), int(stats["corrupt"])
             if n_corrupt:
-                (classified.where(~F.col("_obj")).select("path", "value").withColumn("run_id", F.lit(run_id))
+                line_no = F.col("line_no") if "line_no" in batch.columns else F.lit(None)
+                reason = F.when(F.col("kind") == msg.KIND_CORRUPT, F.lit("not_json")).otherwise(F.lit("not_object"))
+                (classified.where(~F.col("_obj"))
+                 .select("path", line_no.cast("long").alias("line_no"), "value", reason.alias("reason"), F.lit(run_id).alias("run_id"))
                  .write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(self.quarantine_root))
-            objects = classified.where("_obj")
-            deduped = written = 0
-            wrote = False
-            if n_read - n_corrupt > 0:
-                deduped, written, schema = self._write_objects(objects, run_id, stats["shape"])
-                wrote = True
-                full = T.StructType(self._schema.fields + [T.StructField("CreatedDate", T.DateType(), True),
-                                                           T.StructField("run_id", T.LongType(), True)])
-                register_table(spark, self.table, self.out_root, schema, table_schema=full)
-            if fail_after_write:
-                raise RuntimeError(f"curate run {run_id} stopped before its commit")
-            self._commit(fresh, run_id)
-            self._last_run = run_id
-            return RunReport(run_id, n_files, n_read, n_corrupt, deduped, written, wrote)
+            if n_read == n_corrupt:
+                return n_read, n_corrupt, 0, 0
+            return n_read, n_corrupt, *self._write_objects(classified.where("_obj"), run_id, stats["shape"])
         finally:
             classified.unpersist()
 
-    def _write_objects(self, objects: DataFrame, run_id: int, shape_text: str | None):
+    def _write_objects(self, objects: DataFrame, run_id: int, shape_text: str | None) -> tuple[int, int]:
         # The shape merged over all objects marks fields that are null in
         # every row as VOID; parsing with those parts pruned drops them at
         # any depth without a separate pass over the data.
@@ -252,9 +314,14 @@ class CurateJob:
         names = distinct_names(shape)
         if existing is not None:
             names = fit_to_table(names, existing)
-        rows = _distinct_objects(objects, F.from_json("value", shape).cast(names), shape_text).select("_o.*")
-        if "created_at" not in rows.columns:
-            rows = rows.withColumn("created_at", F.lit(None).cast("string"))
+        return self._write_rows(_distinct_objects(objects, F.from_json("value", shape).cast(names), shape_text).select("_o.*"), run_id)
+
+    def _write_rows(self, rows: DataFrame, run_id: int) -> tuple[int, int]:
+        """Write one run's distinct rows and register them; returns how many there were and how many the files hold."""
+        existing = self.table_schema()
+        for name in ("created_at", *self.partition_cols):
+            if name not in (*rows.columns, "CreatedDate", "run_id"):
+                rows = rows.withColumn(name, F.lit(None).cast("string"))
         if existing is not None:
             hit = type_conflict(rows.schema, existing)
             if hit:
@@ -262,11 +329,14 @@ class CurateJob:
         out = (rows.withColumn("CreatedDate", created_date("created_at"))
                .withColumn("run_id", F.lit(run_id).cast("long")))
         out, obs = count_stage(out, "curate_deduped")
-        write_partitioned(out, self.out_root, ["CreatedDate", "run_id"], n=self.n, mode="overwrite", options=DYNAMIC)
+        write_partitioned(out, self.out_root, self.partition_cols, n=self.n, fmt=self.write_format,
+                          mode="overwrite", options=DYNAMIC)
         self._schema = merge_types(existing, rows.schema) if existing is not None else rows.schema
         # Counted from the files themselves, not from what was handed to the writer.
-        written = self.spark.read.parquet(self.out_root).where(F.col("run_id") == run_id).count()
-        return int(obs.get["rows"]), written, out.schema
+        written = self.read_table().where(F.col("run_id") == run_id).count()
+        register_table(self.spark, self.table, self.out_root, stored_schema(out.schema, self.partition_cols),
+                       table_schema=stored_schema(self._full_schema(), self.partition_cols), source=self.write_format)
+        return int(obs.get["rows"]), written
 
     def _commit(self, fresh: DataFrame, run_id: int) -> None:
         rows = fresh.select(F.lit(run_id).cast("long").alias("run_id"), "path",

@@ -95,6 +95,12 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(leaves, "field string, type string")
 
 
+def deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct post ids that the feed's deletion notices name, as ``deleted_id``."""
+    notices = msg.classify(load_feed(spark, data_dir)).where("kind = 'delete'")
+    return notices.select(msg.field(F.col("_v"), "$.delete.status.id", "bigint").alias("deleted_id")).where("deleted_id is not null").distinct()
+
+
 def deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids named by deletion notices, with when the first notice came.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlake.functions.dates import utc_date
 from postlake.operators import filters as flt
 from postlake.operators.topk import first_per_group
-from postlake.plans.curate import CurateJob, curated_columns
+from postlake.plans.curate import CurateJob, curated_columns, whole_listing
 from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec, load_specs
 from postlake.session import read_table, scratch_path, spread_for_cpu
@@ -25,14 +25,19 @@ from postlake.sources.listing import folder_date, latest_listing, list_raw_files
 from postlake.sources.raw import scan_raw_lines
 from postlake.streaming import capture as cap
 
+# The summary columns of curated rows.
+SUMMARY = ("id bigint, user_id bigint, created_at string, CreatedDate date, "
+           "repost_count bigint, favorite_count bigint, statuses_count bigint")
+
 
 def _table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}".replace("-", "_")
 
 
-def _job(spark: SparkSession, label: str, n: int | None = None) -> CurateJob:
+def new_job(spark: SparkSession, label: str, **layout) -> CurateJob:
+    """A curate job with a new table and new folders; ``layout`` goes to ``CurateJob``."""
     root = scratch_path(spark, label)
-    return CurateJob(spark, f"{root}/curated", f"{root}/progress", _table_name(label), n=n)
+    return CurateJob(spark, f"{root}/curated", f"{root}/progress", _table_name(label), **layout)
 
 
 def _raw_zone(spark, data_dir):
@@ -44,7 +49,7 @@ def _raw_zone(spark, data_dir):
 def curate_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental run over the listed files that no bookmark holds."""
     lines, listing, bookmarks = _raw_zone(spark, data_dir)
-    job = _job(spark, "curate")
+    job = new_job(spark, "curate")
     job.run(lines, listing, committed=bookmarks)
     return curated_columns(spark.table(job.table))
 
@@ -52,7 +57,7 @@ def curate_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run stopped between write and commit, restarted, then a run with nothing new."""
     lines, listing, bookmarks = _raw_zone(spark, data_dir)
-    job = _job(spark, "curate-restart")
+    job = new_job(spark, "curate-restart")
     try:
         job.run(lines, listing, committed=bookmarks, fail_after_write=True)
     except RuntimeError:
@@ -64,35 +69,48 @@ def curate_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     return curated_columns(spark.table(job.table))
 
 
-def curate_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: one curate run per raw folder date, in date order."""
+def run_each_day(spark: SparkSession, data_dir: str) -> tuple[CurateJob, list]:
+    """One curate run per raw folder date, in date order; returns the job and its (run id, date) pairs."""
     lines, listing, _ = _raw_zone(spark, data_dir)
     files = latest_listing(listing).withColumn("folder_date", folder_date(F.col("path")))
     days = [r["folder_date"] for r in
             files.where(F.col("folder_date").isNotNull()).select("folder_date").distinct().orderBy("folder_date").collect()]
-    job = _job(spark, "curate-daily")
+    job = new_job(spark, "curate-daily")
     run_dates = []
     for day in days:
-        day_listing = files.where(F.col("folder_date") == F.lit(day)).drop("folder_date")
-        rep = job.run(lines, day_listing)
+        rep = job.run(lines, files.where(F.col("folder_date") == F.lit(day)).drop("folder_date"))
         if rep.files:
             run_dates.append((rep.run_id, day))
-    if not run_dates:
-        return spark.createDataFrame([], "run_date date, id bigint, user_id bigint, created_at string, "
-                                         "CreatedDate date, repost_count bigint, favorite_count bigint, "
-                                         "statuses_count bigint")
+    return job, run_dates
+
+
+def curate_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill: one curate run per raw folder date, in date order."""
+    job, run_dates = run_each_day(spark, data_dir)
+    rows = job.read_table()
+    if rows is None:
+        return spark.createDataFrame([], f"run_date date, {SUMMARY}")
     runs = F.broadcast(spark.createDataFrame(run_dates, "run_id bigint, run_date date"))
     return curated_columns(spark.table(job.table).join(runs, ["run_id"]), "run_date")
 
 
+def curate_everything(spark: SparkSession, data_dir: str, label: str):
+    """One run over every line of the raw zone into a new table; returns the job and its report."""
+    lines = spread_for_cpu(read_table(spark, data_dir, "feed_messages")).select("path", "line_no", "value")
+    job = new_job(spark, label)
+    return job, job.run(lines, whole_listing(lines))
+
+
+def curate_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a run over the whole raw zone set aside, by file and reason."""
+    job, _ = curate_everything(spark, data_dir, "quarantine")
+    return job.quarantined().groupBy("path", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, quarantined, left after dedup and written by one curate run
     over every line of the raw zone."""
-    lines = spread_for_cpu(read_table(spark, data_dir, "feed_messages")).select("path", "value")
-    listing = lines.select("path").distinct().select(
-        "path", F.lit(None).cast("long").alias("size_bytes"),
-        F.lit(None).cast("timestamp").alias("modified_at"), F.lit(None).cast("long").alias("file_id"))
-    rep = _job(spark, "stage-counts").run(lines, listing)
+    _, rep = curate_everything(spark, data_dir, "stage-counts")
     return spark.createDataFrame([(rep.read, rep.corrupt, rep.deduped, rep.written)],
                                  "read bigint, corrupt bigint, deduped bigint, written bigint")
 
@@ -150,8 +168,7 @@ def feed_to_table(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> Da
     job = CurateJob(spark, f"{root}/curated", f"{root}/progress", _table_name("feed_table"))
     rep = job.run(scan_raw_lines(spark, raw), list_raw_files(spark, raw))
     if not rep.wrote:
-        return spark.createDataFrame([], "id bigint, user_id bigint, created_at string, CreatedDate date, "
-                                         "repost_count bigint, favorite_count bigint, statuses_count bigint")
+        return spark.createDataFrame([], SUMMARY)
     return curated_columns(spark.table(job.table))
 
 

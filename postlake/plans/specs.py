@@ -68,6 +68,17 @@ def spec_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("spec_id", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")))
 
 
+def spec_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid spec and language tag, the feed posts with its keywords or in its
+    boxes, and whether the spec's language list keeps them."""
+    specs = flt.valid_specs(load_specs(spark, data_dir))
+    hits = flt.match_any_language(feed_posts(spark, data_dir), specs, "seq").distinct()
+    counts = hits.groupBy("spec_id", "lang").agg(F.count(F.lit(1)).alias("posts"))
+    kept = F.coalesce(F.array_contains("eff_languages", F.col("lang")), F.lit(False))
+    return (counts.join(specs.select("spec_id", "eff_languages"), ["spec_id"])
+            .select("spec_id", "lang", "posts", kept.alias("kept")))
+
+
 def box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated posts inside each valid box of each spec, zero counts included."""
     specs = load_specs(spark, data_dir)

@@ -14,6 +14,24 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Options that make CSV a lossless text round trip: quotes escaped by
+# doubling, no trimming, and records that may span lines.  Nulls are empty
+# fields and empty strings are "".
+CSV_ROUND_TRIP = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+}
+# The reader's own null marker must differ from "", or it would read "" as null.
+CSV_READ = {**CSV_ROUND_TRIP, "nullValue": "\u0001null\u0001", "emptyValue": ""}
+WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "csv": CSV_ROUND_TRIP, "json": {"ignoreNullFields": "false"}}
+READ_OPTIONS = {"csv": CSV_READ}
+
 
 def parse_partition_spec(spec: str | list[str] | tuple[str, ...] | None) -> list[str]:
     """``" CreatedDate , lang "`` -> ``["CreatedDate", "lang"]`` (all white space removed)."""
@@ -58,15 +76,19 @@ def _mark_empty(df: DataFrame, cols: list[str]) -> DataFrame:
         {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in texts}) if texts else df
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_cols) -> DataFrame:
-    """Read back the columns of ``schema`` as ``write_partitioned`` got them, empty partition values included."""
+def stored_schema(schema: StructType, partition_cols) -> StructType:
+    """The columns of the files and folders that hold rows of ``schema``, partition columns last."""
     cols = parse_partition_spec(partition_cols)
-    texts = [c for c in cols if isinstance(schema[c].dataType, StringType)]
-    stored = StructType([f for f in schema.fields if f.name not in cols]
-                        + [StructField(_flag(c), BooleanType()) for c in texts] + [schema[c] for c in cols])
-    df = spark.read.schema(stored).parquet(path)
+    flags = [StructField(_flag(c), BooleanType()) for c in cols if isinstance(schema[c].dataType, StringType)]
+    return StructType([f for f in schema.fields if f.name not in cols] + flags + [schema[c] for c in cols])
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_cols, fmt: str = "parquet") -> DataFrame:
+    """Read back the columns of ``schema`` as ``write_partitioned`` got them, empty partition values included."""
+    texts = [c for c in parse_partition_spec(partition_cols) if isinstance(schema[c].dataType, StringType)]
+    df = spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema(stored_schema(schema, partition_cols)).load(path)
     return df.withColumns({c: F.when(F.col(_flag(c)), F.lit("")).otherwise(F.col(f"`{c}`")) for c in texts}).select(
-        *[F.col(f"`{c}`") for c in schema.fieldNames()]) if texts else df
+        *[F.col(f"`{c}`") for c in schema.fieldNames()])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | None = None,
@@ -74,18 +96,16 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | No
     """Append ``df`` under ``path`` partitioned by ``partition_cols``.
 
     Parquet is Snappy-compressed.  Null partition values go to the default
-    partition folder; in Parquet and ORC, empty texts do too, flagged in a
-    column ``<name>_is_empty`` that ``read_partitioned`` resolves.  No success
+    partition folder; empty texts do too, flagged in a column ``<name>_is_empty`` that ``read_partitioned`` resolves.  No success
     marker files are written.
     """
     cols = parse_partition_spec(partition_cols)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns not in the data: {missing}")
-    out = repartition_output(_mark_empty(df, cols) if fmt in ("parquet", "orc") else df, n, cols)
+    out = repartition_output(_mark_empty(df, cols), n, cols)
     w = out.write.mode(mode).format(fmt).options(**NO_SUCCESS_MARKER)
-    if fmt == "parquet":
-        w = w.option("compression", "snappy")
+    w = w.options(**WRITE_OPTIONS.get(fmt, {}))
     if options:
         w = w.options(**options)
     if cols:
@@ -93,23 +113,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols=None, n: int | No
     w.save(path)
 
 
-# Options that make CSV a lossless text round trip: quotes escaped by
-# doubling, no trimming, and records that may span lines.  Nulls are empty
-# fields and empty strings are "".
-CSV_ROUND_TRIP = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
-# The reader's own null marker must differ from "", or it would read "" as null.
-CSV_READ = {**CSV_ROUND_TRIP, "nullValue": "\u0001null\u0001", "emptyValue": ""}
-
-
 def write_format(df: DataFrame, path: str, fmt: str, partition_cols=None, mode: str = "append") -> None:
     """Write ``df`` as json, csv, orc or parquet so a run can convert formats.
 
@@ -119,16 +122,10 @@ def write_format(df: DataFrame, path: str, fmt: str, partition_cols=None, mode:
     fmt = fmt.lower()
     if fmt not in ("json", "csv", "orc", "parquet", "text"):
         raise ValueError(f"unsupported format {fmt!r}")
-    opts = dict(CSV_ROUND_TRIP) if fmt == "csv" else {}
-    if fmt == "json":
-        opts["ignoreNullFields"] = "false"
-    write_partitioned(df, path, partition_cols, fmt=fmt, mode=mode, options=opts)
+    write_partitioned(df, path, partition_cols, fmt=fmt, mode=mode)
 
 
 def read_format(spark, path: str, fmt: str, schema) -> DataFrame:
     """Read back what ``write_format`` wrote, with an explicit schema."""
     fmt = fmt.lower()
-    r = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        r = r.options(**CSV_READ)
-    return r.load(path)
+    return spark.read.schema(schema).format(fmt).options(**READ_OPTIONS.get(fmt, {})).load(path)

@@ -38,8 +38,16 @@ def covers(table: T.DataType, data: T.DataType) -> bool:
     return type(table) is type(data)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a catalog table, or None when there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return found["data_type"] if found else None
+
+
 def register_table(spark: SparkSession, name: str, path: str, data_schema: T.StructType | None = None,
-                   table_schema: T.StructType | None = None) -> None:
+                   table_schema: T.StructType | None = None, source: str = "parquet") -> None:
     """Create or refresh an external table over a partitioned Parquet folder.
 
     When the table already holds every field of the newly written data
@@ -57,9 +65,9 @@ def register_table(spark: SparkSession, name: str, path: str, data_schema: T.Str
         if exists:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         if table_schema is not None:
-            spark.catalog.createTable(name, path=path, source="parquet", schema=table_schema)
+            spark.catalog.createTable(name, path=path, source=source, schema=table_schema)
         else:
-            spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+            spark.catalog.createTable(name, path=path, source=source, mergeSchema="true")
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as exc:  # tables without partition columns have nothing to recover
