@@ -1,5 +1,5 @@
 """Pieces shared by the corpus operators: stored intermediates, samples,
-running totals, splitting of hot keys and connected components."""
+running totals and splitting of hot keys."""
 
 from __future__ import annotations
 
@@ -89,43 +89,3 @@ def in_tiles(df: DataFrame, key: str, member: str, limit: int) -> DataFrame:
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
     return (dealt.withColumn("tile_a", F.least("block", "_other"))
             .withColumn("tile_b", F.greatest("block", "_other")).drop("_k", "_n", "_blocks", "_other"))
-
-
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 60) -> DataFrame:
-    """``(node, component)`` for every node of the undirected ``edges``; the
-    component is its smallest node.
-
-    Alternates the large-star and small-star steps: each hooks the
-    neighbours of a node to the smallest of them, which keeps the number of
-    edges from growing and ends in one star per component after about
-    log(n) rounds.  Every round is one table in the shared folder.
-    """
-    e = stored(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-               .where("u <> v").distinct(), "edges")
-
-    def star(e: DataFrame, large: bool) -> DataFrame:
-        near = e.union(e.select("v", "u")) if large else e
-        low = near.groupBy(F.col("u").alias("w")).agg(F.min("v").alias("m"))
-        if large:
-            low = low.select("w", F.least("w", "m").alias("m"))
-            out = near.where("v > u").join(low, F.col("u") == F.col("w")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        else:
-            out = near.join(low, F.col("u") == F.col("w"))
-            out = out.select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.select("w", "m"))
-        return out.where("u <> v").distinct()
-
-    def mark(e: DataFrame):
-        return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-
-    seen = mark(e)
-    for _ in range(max_rounds):
-        e = stored(star(star(e, True), False), "edges")
-        now = mark(e)
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    roots = e.select(F.col("v").alias("node")).distinct()
-    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        roots.select("node", F.col("node").alias("component")))

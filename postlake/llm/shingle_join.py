@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.common import connected_components, in_tiles, stored
+from postlake.llm.common import in_tiles, stored
 from postlake.llm.textarrays import mix, shingle_hashes, text_blocks, word_hashes, word_spans
+from postlake.operators.graph import connected_components
 
 SIGNATURE = "doc_id bigint, n bigint, set_a bigint, set_b bigint, tile_keys array<bigint>, bits binary"
 MISS = 1e-10  # chance that a linked pair of long documents meets in no tile

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.common import connected_components, in_tiles, stored
+from postlake.llm.common import in_tiles, stored
+from postlake.operators.graph import connected_components
 
 PROBES = 3  # buckets per table: a vector's own and its two nearest others
 
