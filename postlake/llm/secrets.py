@@ -38,14 +38,25 @@ IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 1234567890 00000000000000000000")
 
 
+# From 64 bytes on the compressor also codes single letters, which shortens random strings; pieces stay below.
+PIECE = 60
+
+
 def novelty(value: str, around: str, level: int = 3) -> float:
     """Compressed bytes that ``value`` adds, per byte, for a compressor primed
     with the identifiers and the text ``around`` it.  Known or repeated
-    strings come near 0, random ones near 1."""
+    strings come near 0, random ones of any length near 1."""
     primer = zstandard.ZstdCompressionDict((IDENTIFIERS + "\n" + around).encode("utf-8", "surrogatepass"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     squeeze = zstandard.ZstdCompressor(level=level, dict_data=primer, write_content_size=False, write_dict_id=False)
-    return (len(squeeze.compress(value.encode())) - len(squeeze.compress(b""))) / len(value.encode())
+    data = value.encode()
+    if len(data) <= PIECE:
+        return (len(squeeze.compress(data)) - len(squeeze.compress(b""))) / len(data)
+    # One stream, so a piece can also repeat earlier ones.  Each piece is a block with a header of three bytes.
+    stream, count = squeeze.compressobj(size=len(data)), -(-len(data) // PIECE)
+    cuts = [len(data) * i // count for i in range(count + 1)]
+    added = sum(len(stream.compress(data[a:b])) + len(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)) - 3 for a, b in zip(cuts, cuts[1:]))
+    return (added + len(stream.flush()) - len(squeeze.compress(b""))) / len(data)
 
 
 def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: int, window: int) -> Iterator[tuple[int, int]]:
