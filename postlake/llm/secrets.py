@@ -24,6 +24,7 @@ SENSITIVE = re.compile(
     r"bearer|authorization|signature|session[_-]?id|client[_-]?id|connection[_-]?string)")
 SHORTEST = 16
 VALUE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+PART = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_-]*")
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 # Names that code around a credential is made of; the compressor knows them beforehand.
 IDENTIFIERS = (
@@ -59,15 +60,41 @@ def novelty(value: str, around: str, level: int = 3) -> float:
     return (added + len(stream.flush()) - len(squeeze.compress(b""))) / len(data)
 
 
-def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: int, window: int) -> Iterator[tuple[int, int]]:
+def parts(start: int, run: str) -> Iterator[tuple[int, str]]:
+    """Where values stand in a run of letters that starts at ``start``: between
+    equals signs, without punctuation at the ends.  ``NAME=value`` and
+    ``value`` thus share a part."""
+    for m in PART.finditer(run):
+        value = m[0].rstrip("/+_-")
+        if len(value) >= SHORTEST and DIGIT.search(value) and LETTER.search(value):
+            yield start + m.start(), value
+
+
+def surroundings(text: str, start: int, end: int, window: int) -> str:
+    """The text around a span without other copies of what stands in it."""
+    reach = window + end - start  # a copy that crosses the window's edge is seen whole
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    for value in {v for _, v in parts(0, text[start:end])} or {text[start:end]}:
+        before, after = before.replace(value, " "), after.replace(value, " ")
+    return before[max(0, len(before) - window):] + after[:window]
+
+
+def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: int, window: int) -> list[tuple[int, int]]:
     """Spans of incompressible strings up to ``reach`` characters after a
-    sensitive word, apart from those that overlap ``known`` ones.
+    sensitive word, and of their copies anywhere in the text, apart from
+    those that overlap ``known`` ones.
 
-    Words and strings are both read once, in order, so the time grows with
-    the length of the text.
+    Words and strings are read in order, so the time grows with the length
+    of the text.
     """
     known = sorted(known)
     starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+
+    def is_known(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
+    found, values = {}, set()
     runs = VALUE.finditer(text)
     run = next(runs, None)
     for word in SENSITIVE.finditer(text):
@@ -77,14 +104,19 @@ def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: in
             run = next(runs, None)
             if len(value) < SHORTEST or not (DIGIT.search(value) and LETTER.search(value)):
                 continue
-            before = bisect_left(starts, end)
-            if before and ends[before - 1] > start:
-                continue
-            around = text[max(0, start - window):start] + text[end:end + window]
-            if novelty(value, around) >= least:
-                yield start, end
+            if novelty(value, surroundings(text, start, end, window)) >= least:
+                values.update(v for _, v in parts(0, value))
+                if not is_known(start, end):
+                    found[end] = start
         if run is None:
             break
+    if values:
+        for run in VALUE.finditer(text):
+            if run.end() not in found:
+                for start, value in parts(run.start(), run[0]):
+                    if value in values and not is_known(start, start + len(value)):
+                        found[start + len(value)] = start
+    return sorted((a, b) for b, a in found.items())
 
 
 # Plain searches for these tell quickly that a text needs neither slow pattern.
@@ -112,7 +144,7 @@ def find_secrets(docs: DataFrame, least_novelty: float = 0.8) -> DataFrame:
     points, ``end`` exclusive, ordered by start and kind.  Kinds are
     ``assign``, ``access``, ``hex`` and ``novel``: a string after a
     sensitive word that a compressor primed with the surrounding text and
-    common identifiers can't shorten.  A null or empty text has none.
+    common identifiers can't shorten, and its copies elsewhere in the text.  A null or empty text has none.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
