@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.common import stored
-from postlake.llm.exact_dedup import digest_text, exact_duplicates
+from postlake.llm.exact_dedup import exact_duplicates
 from postlake.llm.mixing import apply_mix, mix_sources
 from postlake.llm.packing import pack_documents
 from postlake.llm.quality import keep_good
@@ -26,25 +26,46 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
+def with_row_keys(docs: DataFrame, nulls_last: bool = False) -> DataFrame:
+    """The documents with a ``doc_id`` that no two rows share and that sorts
+    like the ids they came with, which ``_own_id`` keeps.
+
+    Ids that are unique serve themselves.  If some are missing or used again,
+    the rows are numbered in order of id and stored, so the numbers stay.
+    """
+    rows = docs.withColumn("_own_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows
+    order = F.asc_nulls_last("_own_id") if nulls_last else F.asc_nulls_first("_own_id")
+    placed = rows.withColumn("doc_id", F.monotonically_increasing_id()).orderBy(order, "doc_id")
+    return stored(placed.withColumn("doc_id", F.monotonically_increasing_id()), "row-keys")
+
+
+def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``with_row_keys``."""
+    return rows.select(*[F.col("_own_id").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in columns])
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the largest id, of each group of identical texts.
-    Rows without an id stay; rows that repeat id and text stay or go together."""
-    copies = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    same = (docs["doc_id"] == copies["_id"]) & (digest_text(docs["text"]) == copies["_digest"])
-    return docs.join(copies, same, "left_anti")
+    """One row, one with the largest id, of each group of identical texts."""
+    rows = with_row_keys(docs)
+    copies = exact_duplicates(rows).where("not kept").select(F.col("doc_id").alias("_copy"))
+    return with_own_ids(rows.join(copies, rows["doc_id"] == copies["_copy"], "left_anti"), docs.columns)
 
 
 def separate_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates:
-    five-word shingles with a Jaccard similarity of 0.8 or more.  Rows without an id stay."""
-    near = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(near, docs["doc_id"] == near["_id"], "left_anti")
+    """One row, one with the smallest id, of each group of near duplicates:
+    five-word shingles with a Jaccard similarity of 0.8 or more."""
+    rows = with_row_keys(docs, nulls_last=True)
+    near = near_duplicates(rows, words=5, percent=80).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
+    return with_own_ids(rows.join(near, rows["doc_id"] == near["_copy"], "left_anti"), docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sources mixed 3 : 1 : 2 to 150 % of all words: documents taken twice
     are two rows, and the last of a source ends where its budget does."""
-    return apply_mix(docs, mix_sources(docs))
+    rows = with_row_keys(docs)
+    return with_own_ids(apply_mix(rows, mix_sources(rows)), docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
