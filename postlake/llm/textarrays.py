@@ -39,6 +39,29 @@ def text_blocks(column: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple
         first = last
 
 
+@lru_cache(maxsize=1)
+def _alphanumeric() -> np.ndarray:
+    return np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000)
+
+
+def punctuation(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of all characters but letters and digits, by the same
+    Unicode rule as the pattern ``[^\\W_]``."""
+    gap = ~_alphanumeric()[:128][np.minimum(data, 127)] & (data < 128)
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        first = data[lead].astype(np.int64)
+        more = 1 + (first >= 0xE0) + (first >= 0xF0)
+        code = first & (0x3F >> more)
+        for k in (1, 2, 3):
+            after = data[np.minimum(lead + k, len(data) - 1)] & 0x3F
+            code = np.where(more >= k, code << 6 | after, code)
+        other = ~_alphanumeric()[np.minimum(code, 0x10FFFF)]
+        for k in range(4):
+            gap[np.minimum(lead[other & (more >= k)] + k, len(data) - 1)] = True
+    return gap
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

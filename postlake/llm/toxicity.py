@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.common import is_held_out, labelled_sample, stored
-from postlake.llm.textarrays import text_blocks, word_hashes, word_spans
+from postlake.llm.textarrays import punctuation, text_blocks, word_hashes, word_spans
 
 WORD = re.compile(r"[^\W_]+")
 STEM = "*"  # marks a lexicon entry that any ending may follow
@@ -23,9 +24,10 @@ QUOTES = set("\"'«»„“”‘’`")
 REPORTING = {"said", "says", "called", "wrote", "quote", "quoted", "sagte", "nannte", "schrieb", "dit", "appelé", "écrit",
              "dijo", "llamó", "escribió"}
 
-# Bytes that separate words here: ASCII other than letters and digits.
-GAP = np.ones(256, bool)
-GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+
+def spellings(letters: str) -> set[bytes]:
+    """The letters in upper and lower case, but for A to Z, which are lower."""
+    return {"".join(p).encode().lower() for p in product(*({c, c.upper()} for c in letters))}
 
 
 class EditAutomaton:
@@ -103,10 +105,9 @@ class Lexicon:
         lower = np.concatenate((lower, np.zeros(3, np.uint32)))
         heads, tails = set(), set()
         for term in self.terms:
-            b = term.rstrip(STEM).encode()
-            heads.add(b[0] << 8 | b[1])
+            heads |= {b[0] << 8 | b[1] for b in spellings(term[:2])}
             if not term.endswith(STEM):
-                tails.add(int.from_bytes(b[-3:], "big"))
+                tails |= {int.from_bytes(b[-3:], "big") for b in spellings(term[-3:])}
         head = lower[start] << 8 | lower[start + 1]
         last = np.maximum(end, start + 3)
         tail = lower[last - 3] << 16 | lower[last - 2] << 8 | lower[last - 1]
@@ -126,7 +127,7 @@ def is_quoted(text: str, start: int, end: int, reach: int = 60) -> bool:
 def find_terms(lexicon: Lexicon, data: np.ndarray, at: np.ndarray, known: dict[int, int | None]) -> tuple[np.ndarray, ...]:
     """``(text, start, end, edits)`` of every word near a term.  ``known``
     remembers the words that automata were run for, by hash."""
-    start, end, first = word_spans(data, at, GAP[data])
+    start, end, first = word_spans(data, at, punctuation(data))
     worth = np.flatnonzero(lexicon.may_match(data, start, end)) if lexicon.terms and len(start) else np.zeros(0, np.int64)
     hashes = word_hashes(data, start[worth], end[worth], lower=True)
     unique, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
