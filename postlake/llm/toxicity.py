@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import product
@@ -166,7 +167,7 @@ def learn_lexicon(sample: DataFrame, most_terms: int = 400, least_documents: int
 
     A term counts once for each word it follows, so copies of one text are
     one piece of evidence.  Kept are terms whose rate in toxic documents is
-    ``odds`` times that in others; a stem replaces everything it begins.
+    ``odds`` times that in others, and stems that several of them share.
     """
     def terms(text: str) -> Iterator[tuple[str, str]]:
         before = ""
@@ -174,7 +175,7 @@ def learn_lexicon(sample: DataFrame, most_terms: int = 400, least_documents: int
             if len(word) >= 4:
                 yield word, before
                 for n in STEM_LENGTHS:
-                    if len(word) > n:
+                    if len(word) >= n:
                         yield word[:n] + STEM, before
             before = word
 
@@ -212,22 +213,25 @@ def learn_lexicon(sample: DataFrame, most_terms: int = 400, least_documents: int
 
 
 def choose_terms(evidence: dict[str, int], share: float = 0.9) -> list[str]:
-    """One entry for each family of terms that begin alike.
+    """All full words, which also match misspelled, and one stem for each
+    family of words that begin alike, for endings not seen yet.
 
-    The shortest stem stands for all it begins, unless one longer stem or word
-    has ``share`` of its evidence; then the longest such says it more exactly.
+    The stem is the longest that has ``share`` of the evidence of the
+    family's shortest.  A family that is one word but for the rest needs none.
     """
-    chosen, covered = [], []
-    for term in sorted(evidence, key=lambda t: (len(t.rstrip(STEM)), t)):
-        letters = term.rstrip(STEM)
-        if any(letters.startswith(c) for c in covered):
+    words = sorted(t for t in evidence if not t.endswith(STEM))
+    in_order = sorted(evidence, key=lambda t: t.rstrip(STEM))
+    letters = [t.rstrip(STEM) for t in in_order]
+    stems, covered = [], None
+    for i, term in enumerate(in_order):
+        if not term.endswith(STEM) or covered is not None and letters[i].startswith(covered):
             continue
-        if term.endswith(STEM):
-            covered.append(letters)
-            same = [t for t, n in evidence.items() if t.startswith(letters) and n >= share * evidence[term]]
-            term = max(same, key=lambda t: (len(t.rstrip(STEM)), not t.endswith(STEM), t))
-        chosen.append(term)
-    return chosen
+        covered = letters[i]
+        family = in_order[bisect_left(letters, covered):bisect_left(letters, covered + chr(0x10FFFF))]
+        same = [t for t in family if evidence[t] >= share * evidence[term]]
+        if all(t.endswith(STEM) for t in same):
+            stems.append(max(same, key=len))
+    return words + stems
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 1e-2) -> np.ndarray:
