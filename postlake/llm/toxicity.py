@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.common import is_held_out, labelled_sample, stored
-from postlake.llm.textarrays import punctuation, text_blocks, word_hashes, word_spans
+from postlake.llm.textarrays import punctuation, shingle_hashes, text_blocks, word_hashes, word_spans
 
 WORD = re.compile(r"[^\W_]+")
 STEM = "*"  # marks a lexicon entry that any ending may follow
@@ -72,17 +72,36 @@ class Lexicon:
 
     terms: list[str]
     root: dict = field(default_factory=dict)
+    halves: tuple[dict[int, set], dict[int, set]] = field(default_factory=lambda: ({}, {}))
+    stems: dict[int, set] = field(default_factory=dict)
 
     def __post_init__(self):
         for term in self.terms:
+            letters, half = term.rstrip(STEM), len(term) // 2
+            if term.endswith(STEM):
+                self.stems.setdefault(len(letters), set()).add(letters)
+            else:
+                for n in (len(term) - 1, len(term), len(term) + 1):
+                    self.halves[0].setdefault(half, set()).add((term[:half], n))
+                    self.halves[1].setdefault(len(term) - half, set()).add((term[half:], n))
             node = self.root
             for letter in term.rstrip(STEM):
                 node = node.setdefault(letter, {})
             node[STEM if term.endswith(STEM) else ""] = len(term.rstrip(STEM))
 
+    def has_part(self, word: str) -> bool:
+        """Whether the word begins with a stem, or has half of a term and about
+        its length.  One edit leaves one half of a term in place."""
+        n = len(word)
+        return (any(word[:k] in stems for k, stems in self.stems.items())
+                or any((word[:k], n) in heads for k, heads in self.halves[0].items())
+                or any((word[-k:], n) in tails for k, tails in self.halves[1].items()))
+
     def match(self, word: str) -> int | None:
         """Edits between ``word`` and the nearest term, None if none is near.
         Stems match unedited and leave the ending free."""
+        if not self.has_part(word):
+            return None
         automaton = EditAutomaton(word)
         best, open_ = None, [(self.root, automaton.start())]
         while open_:
@@ -162,54 +181,53 @@ def document_evidence(lexicon: Lexicon, data: np.ndarray, at: np.ndarray, known:
     return np.column_stack((np.log1p(counts), counts[:, 0] > 0, share))
 
 
-def learn_lexicon(sample: DataFrame, most_terms: int = 400, least_documents: int = 5, odds: float = 20.0) -> list[str]:
+def document_key(text: str) -> int:
+    """The smallest hash of the text's five-word passages: the same for copies and
+    mostly for near copies, different for texts written apart."""
+    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    at = np.array([0, len(data)])
+    start, end, first = word_spans(data, at)
+    passages, _ = shingle_hashes(word_hashes(data, start, end, lower=True), first, 5)
+    return int(passages[:1].view(np.int64)[0]) if len(passages) else 0
+
+
+def learn_lexicon(sample: DataFrame, least_documents: int = 5, odds: float = 20.0) -> list[str]:
     """Words and stems that mark toxic documents, from ``(label, text)`` rows.
 
-    A term counts once for each word it follows, so copies of one text are
-    one piece of evidence.  Kept are terms whose rate in toxic documents is
-    ``odds`` times that in others, and stems that several of them share.
+    A term counts once in each distinct document; near copies of one text
+    are one document.  Kept are all terms in ``least_documents`` toxic ones
+    whose rate there is ``odds`` times that in others, and stems that several
+    of them share.
     """
-    def terms(text: str) -> Iterator[tuple[str, str]]:
-        before = ""
-        for word in WORD.findall(text.lower()):
-            if len(word) >= 4:
-                yield word, before
-                for n in STEM_LENGTHS:
-                    if len(word) >= n:
-                        yield word[:n] + STEM, before
-            before = word
-
-    def candidates(batches):
+    def terms(text: str) -> set[str]:
+        words = {w for w in WORD.findall(text.lower()) if len(w) >= 4}
+        return words | {w[:n] + STEM for w in words for n in STEM_LENGTHS if len(w) >= n}
+
+    def keyed(batches):
         for batch in batches:
-            found: dict[str, int] = {}
-            for text in batch.column(1).to_pylist():
-                for term in {t for t, _ in terms(text or "")}:
-                    found[term] = found.get(term, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["term", "n"])
-
-    toxic = sample.where("label = 1")
-    total = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if not total.get(0) or not total.get(1):
-        return []
-    least = max(least_documents, total[1] // 200)
-    often = (toxic.select("label", "text").mapInArrow(candidates, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(100_000))
-    wanted = {r["term"] for r in often.toLocalIterator()}
+            keys = [document_key(t or "") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.int64())], names=["label", "text", "document"])
 
-    def contexts(batches):
+    def counted(batches):
         for batch in batches:
-            rows = {(t, label, before) for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for t, before in terms(text or "") if t in wanted}
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.int32(), pa.string()))]
-                                             if rows else [pa.array([], pa.string()), pa.array([], pa.int32()), pa.array([], pa.string())],
-                                             names=["term", "label", "before"])
-
-    is_toxic = F.col("label") == 1
-    seen = (sample.select("label", "text").mapInArrow(contexts, "term string, label int, before string").distinct()
-            .groupBy("term").agg(F.count(F.when(is_toxic, 1)).alias("toxic"), F.count(F.when(~is_toxic, 1)).alias("clean")))
+            found: dict[str, list[int]] = {}
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for term in terms(text or ""):
+                    found.setdefault(term, [0, 0])[label] += 1
+            clean, toxic = zip(*found.values()) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(toxic, pa.int64()), pa.array(clean, pa.int64())],
+                                             names=["term", "toxic", "clean"])
+
+    distinct = stored(sample.select("label", "text").mapInArrow(keyed, "label int, text string, document bigint")
+                      .groupBy("label", "document").agg(F.min("text").alias("text")).select("label", "text"), "toxicity-texts")
+    total = {r["label"]: r["count"] for r in distinct.groupBy("label").count().collect()}
+    if not total.get(0) or not total.get(1):
+        return []
+    seen = (distinct.mapInArrow(counted, "term string, toxic bigint, clean bigint").groupBy("term")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     rate = (F.col("toxic") / total[1]) / ((F.col("clean") + 0.5) / total[0])
-    kept = seen.where((F.col("toxic") >= least) & (rate >= odds)).orderBy(F.desc("toxic"), "term").limit(4 * most_terms)
-    return choose_terms({r["term"]: r["toxic"] for r in kept.collect()})[:most_terms]
+    kept = seen.where((F.col("toxic") >= least_documents) & (rate >= odds))
+    return choose_terms({r["term"]: r["toxic"] for r in kept.collect()})
 
 
 def choose_terms(evidence: dict[str, int], share: float = 0.9) -> list[str]:
