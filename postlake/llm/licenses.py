@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -12,15 +14,16 @@ from pyspark.sql import functions as F
 
 from postlake.llm.textarrays import mix, text_blocks, word_hashes, word_spans
 
-# Usual notices of common licences: one-line statements and opening clauses.
+# Usual notices of common licences: one-line statements and opening clauses.  The
+# words in double brackets tell licences apart and must stand together in a text.
 TEMPLATES = {
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 notice": "Licensed under the [[Apache License, Version 2.0]].",
     "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        'Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'),
-    "MIT notice": "Released under the MIT License.",
+    "MIT notice": "Released under the [[MIT License]].",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -32,14 +35,23 @@ TEMPLATES = {
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation"),
-    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]].",
 }
+for _short, _name, _versions in (("GPL", "GNU General Public License", ("1", "2", "3")), ("AGPL", "GNU Affero General Public License", ("3",)),
+                                 ("LGPL", "GNU Lesser General Public License", ("2.1", "3")), ("LGPL", "GNU Library General Public License", ("2",))):
+    for _v in _versions:
+        TEMPLATES[f"{_short}-{_v if '.' in _v else _v + '.0'} notice"] = f"This work is licensed under the [[{_name}, version {_v}]]."
+    TEMPLATES.setdefault(f"{_short} header", (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the [[{_name}]] "
+        "as published by the Free Software Foundation"))
+for _short, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _v, _area in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        _old = _name if _v == "4.0" else _name.replace("NoDerivatives", "NoDerivs")
+        TEMPLATES[f"CC-{_short}-{_v} notice"] = (
+            f"Licensed under [[CC {_short} {_v}]].",
+            f"This work is licensed under a [[Creative Commons {_old} {_v}]] {_area} License.")
 GAP = np.ones(256, bool)
 GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -97,7 +109,20 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tupl
     return best[1:]
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least_coverage: float = 0.8,
+def best_apart(rows: list[tuple]) -> list[tuple]:
+    """Of ``(score, text, name, coverage, start, end)`` rows, the best where spans of a text overlap."""
+    kept, spans = [], defaultdict(list)
+    for row in sorted(rows, key=lambda r: (-r[0], -r[3], r[1:])):
+        _, text, _, _, a, b = row
+        at = bisect_left(spans[text], (a, b))
+        if (at and spans[text][at - 1][1] > a) or (at < len(spans[text]) and spans[text][at][0] < b):
+            continue
+        spans[text].insert(at, (a, b))
+        kept.append(row[1:])
+    return sorted(kept)
+
+
+def scan_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] | None = None, least_coverage: float = 0.8,
                   gram: int = 3, window: int = 2, band: int = 8) -> DataFrame:
     """Find where documents carry the text of a licence template.
 
@@ -108,14 +133,22 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id, license, coverage, start, end``: a row for every place where
     at least ``least_coverage`` of a template's words match, with the span in
-    code points.  Letter case, punctuation and line breaks don't matter.
+    code points; where spans overlap, the best template's.  A template may have
+    several wordings, and its words in ``[[double brackets]]`` must stand in
+    the text with nothing between them.  Letter case, punctuation and line breaks don't matter.
     Documents without a licence, null and empty texts give no row.
     """
     templates = TEMPLATES if templates is None else templates
-    names, words, index = list(templates), [], defaultdict(list)
-    for k, text in enumerate(templates.values()):
+    wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    names, words, marked, index = [name for name, _ in wordings], [], [], defaultdict(list)
+
+    def word_list(text: str) -> np.ndarray:
         data = np.frombuffer(text.encode(), np.uint8)
-        words.append(hashed_words(data, np.array([0, len(data)]))[2])
+        return hashed_words(data, np.array([0, len(data)]))[2]
+
+    for k, (_, text) in enumerate(wordings):
+        words.append(word_list(text))
+        marked.append([word_list(m) for m in re.findall(r"\[\[(.+?)\]\]", text)])
         if len(words[k]) < gram:
             raise ValueError(f"template {names[k]!r} has fewer than {gram} words")
         hashes = grams(words[k], gram)
@@ -145,13 +178,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
                         lo = max(0, shift - band)
                         part = own[lo:shift + len(words[k]) + band]
                         matched, a, b = align(words[k], part, shift - lo, band)
-                        if matched >= least_coverage * len(words[k]):
+                        together = all((grams(part[a:b], len(m)) == grams(m, len(m))).any() for m in marked[k])
+                        if matched >= least_coverage * len(words[k]) and together:
                             a, b = start[first[text] + lo + a], end[first[text] + lo + b - 1]
                             head = len(data[at[text]:a].tobytes().decode("utf-8", "replace"))
-                            rows.append((first_text + text, names[k], matched / len(words[k]), head,
+                            rows.append((2 * matched - len(words[k]), first_text + text, names[k], matched / len(words[k]), head,
                                          head + len(data[a:b].tobytes().decode("utf-8", "replace"))))
             if rows:
-                text, name, coverage, a, b = zip(*rows)
+                text, name, coverage, a, b = zip(*best_apart(rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text)), pa.array(name), pa.array(coverage), pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                     names=["doc_id", "license", "coverage", "start", "end"])
