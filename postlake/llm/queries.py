@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import (exact_dedup, language_id, licenses, mixing, packing, quality, secrets, shingle_join, toxicity,
-                          vector_dedup)
+from postlake.llm import (divergence, exact_dedup, language_id, licenses, mixing, packing, quality, secrets, shingle_join,
+                          toxicity, vector_dedup)
 from postlake.session import read_table
 
 EXACT_DUPLICATES_SQL = """
@@ -86,3 +86,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; toxic from 0.3 on."""
     return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), threshold=0.3)
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
