@@ -62,7 +62,7 @@ def text_terms(text: bytes, piece: int = 8_000_000) -> Iterator[list[bytes]]:
         start = end
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], most_held: int = 400_000) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch], most_held: int = 800_000) -> Iterator[pa.RecordBatch]:
     """Add up terms per group before anything is shuffled.  Every group also
     gets an empty term without occurrences, so that none is lost."""
     held: dict[tuple, tuple[Counter, Counter]] = {}
@@ -159,9 +159,10 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200
     counts = stored(words.mapInArrow(_count_terms, COUNTS).groupBy("lang", "source", F.col("term").cast("string").alias("term"))
                     .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
 
-    kept = (counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= least_docs).drop("docs"))
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_total"))
+    kept = stored(counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
+                  .where(F.col("docs") >= least_docs).drop("docs"), "kept-terms")
+    # Stored, so that the planner knows how small they are and needs no shuffle by language.
+    langs = stored(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_n").alias("lang_total")), "languages")
     inside = Window.partitionBy("lang", "term_part").orderBy("term")
     terms = stored(kept.join(langs, "lang")
                    .withColumn("term_part", F.pmod(F.xxhash64("term"), F.ceil(F.col("kept") / term_block)).cast("int"))
@@ -169,7 +170,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200
     found = stored(counts.drop("docs").join(terms, ["lang", "term"]), "found-terms")
 
     sizes = found.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    per_lang = counts.where("term = ''").groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / group_block).alias("blocks"))
+    per_lang = stored(counts.where("term = ''").groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / group_block).alias("blocks")), "languages")
     groups = (counts.where("term = ''").select("lang", "source").join(sizes, ["lang", "source"], "left").join(per_lang, "lang")
               .join(langs, "lang", "left").fillna(0, ["total", "kept"])
               .withColumn("own", F.pmod(F.xxhash64("source"), F.col("blocks")).cast("int"))
