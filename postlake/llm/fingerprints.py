@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType
 from postlake.llm.common import in_tiles, stored
 from postlake.operators.graph import connected_components
 
-DIGITS = 64  # sampled positions in each doubling of a walk
+DIGITS = 32  # sampled positions in each doubling of a walk
 SHIFT = 9
 PERIOD = 1 << SHIFT  # steps after which the coins of a walk repeat
 CONTEXT = 6  # characters that decide a digit
@@ -40,7 +40,7 @@ def coins(seed: int = 41) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def sampled_steps(seed: int = 43) -> np.ndarray:
-    """The steps whose characters go into a fingerprint: the first 64, and as
+    """The steps whose characters go into a fingerprint: the first 32, and as
     many of every doubling after that, drawn once for all texts."""
     draw = np.random.default_rng(seed)
     rows = [np.arange(DIGITS)]
@@ -180,20 +180,22 @@ def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([None if x is None or y is None else likeness(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def bands(prints: DataFrame, digits: int = 8) -> DataFrame:
-    """Add ``band``, a row for each: runs of ``digits`` sampled digits from the
-    last two doublings that the walk went through in full.
+def bands(prints: DataFrame) -> DataFrame:
+    """Add ``band``, a row for each: samples of eight digits from the last two
+    doublings that the walk went through in full, both neighbouring digits and
+    digits four apart.
 
-    Texts of similar length share at least one of them, and two near copies
-    have the same digits in some run.  A text too short for that has the runs
-    of its first digits, or one for all of them.
+    Texts of similar length share at least one doubling, and two near copies
+    have the same digits in some sample.  A text too short for that has the
+    samples of its first digits.
     """
     block = F.floor(F.length("fingerprint") / DIGITS).cast("int")
-    runs = F.expr(f"""transform(
-        sequence({DIGITS} * greatest(block - 2, 0), greatest({DIGITS} * block, least(length(fingerprint), {DIGITS})) - 1, {digits}),
-        at -> concat(at, ':', substring(fingerprint, at + 1, {digits})))""")
+    samples = F.expr(f"""flatten(transform(sequence(greatest(block - 2, 0), greatest(block - 1, 0)), b -> concat(
+        transform(sequence(0, 3), i -> concat(b, ' near ', i, substring(fingerprint, {DIGITS} * b + 8 * i + 1, 8))),
+        transform(sequence(0, 3), i -> concat(b, ' wide ', i, array_join(transform(sequence(0, 7),
+            k -> substring(fingerprint, {DIGITS} * b + i + 4 * k + 1, 1)), ''))))))""")
     return (prints.withColumn("block", block).where("fingerprint <> ''")
-            .withColumn("band", F.explode(runs)).drop("block"))
+            .withColumn("band", F.explode(samples)).drop("block"))
 
 
 def _link_tile(least: float):
@@ -223,15 +225,17 @@ def near_copies(prints: DataFrame, least: float = 0.8, tile_rows: int = 1000) ->
 
     Takes ``doc_id`` and ``fingerprint``.  Candidates share a band; those whose
     whole fingerprints have a likeness of ``least`` or more are linked.  Equal
-    fingerprints are compared once.  Large bands are compared in tiles of
+    fingerprints, told by a 64-bit hash, are compared once.  Large bands are compared in tiles of
     about ``2 * tile_rows``.  Empty texts form one group; rows without an id
     are compared too and get null if all their copies lack one.
     """
-    texts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("id", F.monotonically_increasing_id()), "prints")
-    tiles = in_tiles(bands(texts.select("id", "fingerprint")), "band", "id", tile_rows)
-    links = stored(tiles.groupBy("band", "tile_a", "tile_b").applyInArrow(_link_tile(least), "a bigint, b bigint"), "print-links")
-    groups = connected_components(links)
-    found = texts.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
-    first = found.groupBy("group").agg(F.min("first").alias("copy_of"))
-    of_text = found.join(first, "group").select(F.col("fingerprint").alias("_print"), "copy_of")
-    return prints.join(of_text, F.col("fingerprint") == F.col("_print")).select("doc_id", "copy_of")
+    texts = prints.select("doc_id", "fingerprint", F.xxhash64("fingerprint").alias("id"))
+    banded = bands(texts.drop("doc_id")).select("id", F.xxhash64("band").alias("band")).distinct()
+    tiles = stored(in_tiles(banded, "band", "id", tile_rows), "print-tiles")
+    compared = texts.drop("doc_id").join(tiles.select("id").distinct(), "id").dropDuplicates(["id"])
+    links = (tiles.join(compared, "id").groupBy("band", "tile_a", "tile_b").applyInArrow(_link_tile(least), "a bigint, b bigint"))
+    found = (texts.groupBy("id").agg(F.min("doc_id").alias("first"))
+             .join(connected_components(links), F.col("id") == F.col("node"), "left")
+             .select("id", "first", F.coalesce("component", "id").alias("group")))
+    copy_of = found.groupBy("group").agg(F.min("first").alias("copy_of"))
+    return texts.select("doc_id", "id").join(found.select("id", "group"), "id").join(copy_of, "group").select("doc_id", "copy_of")
