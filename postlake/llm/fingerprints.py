@@ -232,7 +232,8 @@ def near_copies(prints: DataFrame, least: float = 0.8, tile_rows: int = 1000) ->
     texts = prints.select("doc_id", "fingerprint", F.xxhash64("fingerprint").alias("id"))
     banded = bands(texts.drop("doc_id")).select("id", F.xxhash64("band").alias("band")).distinct()
     tiles = stored(in_tiles(banded, "band", "id", tile_rows), "print-tiles")
-    compared = texts.drop("doc_id").join(tiles.select("id").distinct(), "id").dropDuplicates(["id"])
+    wanted = stored(tiles.select("id").distinct(), "print-ids")  # the planner knows its size before it moves fingerprints
+    compared = texts.drop("doc_id").join(wanted, "id").dropDuplicates(["id"])
     links = (tiles.join(compared, "id").groupBy("band", "tile_a", "tile_b").applyInArrow(_link_tile(least), "a bigint, b bigint"))
     found = (texts.groupBy("id").agg(F.min("doc_id").alias("first"))
              .join(connected_components(links), F.col("id") == F.col("node"), "left")
