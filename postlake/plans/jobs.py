@@ -71,10 +71,7 @@ def curate_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_each_day(spark: SparkSession, data_dir: str) -> tuple[CurateJob, list]:
     """One curate run per raw folder date, in date order; returns the job and its (run id, date) pairs."""
-    lines, listing, _ = _raw_zone(spark, data_dir)
-    files = latest_listing(listing).withColumn("folder_date", folder_date(F.col("path")))
-    days = [r["folder_date"] for r in
-            files.where(F.col("folder_date").isNotNull()).select("folder_date").distinct().orderBy("folder_date").collect()]
+    lines, files, days = files_by_day(spark, data_dir)
     job = new_job(spark, "curate-daily")
     run_dates = []
     for day in days:
@@ -84,6 +81,38 @@ def run_each_day(spark: SparkSession, data_dir: str) -> tuple[CurateJob, list]:
     return job, run_dates
 
 
+def files_by_day(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list]:
+    """The raw zone's lines, its data files with their ``folder_date``, and the dates in order."""
+    lines, listing, _ = _raw_zone(spark, data_dir)
+    files = latest_listing(listing).withColumn("folder_date", folder_date(F.col("path"))).where("folder_date is not null")
+    return lines, files, [r[0] for r in files.select("folder_date").distinct().orderBy("folder_date").collect()]
+
+
+def curate_two_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two jobs, set up once, share a table and its progress and do the daily runs by turns."""
+    lines, files, days = files_by_day(spark, data_dir)
+    first = new_job(spark, "curate-shared")
+    second = CurateJob(spark, first.first_root, first.progress_root, first.table)
+    runs = []
+    for k, day in enumerate(days):
+        job = (first, second)[k % 2]
+        report = job.run(lines, files.where(F.col("folder_date") == F.lit(day)).drop("folder_date"))
+        runs.append((report.run_id, day, k % 2 + 1))
+    rows = first.read_table()
+    if rows is None:
+        return spark.createDataFrame([], f"job int, run_date date, {SUMMARY}")
+    return curated_columns(rows.join(F.broadcast(spark.createDataFrame(runs, "run_id bigint, run_date date, job int")), ["run_id"]), "job", "run_date")
+
+
+def curate_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the daily runs read, quarantined, de-duplicated and wrote, from the table's SQL history."""
+    job, run_dates = run_each_day(spark, data_dir)
+    if not run_dates:
+        return spark.createDataFrame([], "run_date date, files bigint, read bigint, quarantined bigint, deduped bigint, written bigint")
+    runs = F.broadcast(spark.createDataFrame(run_dates, "run_id bigint, run_date date"))
+    return spark.table(f"{job.table}_runs").join(runs, ["run_id"]).select("run_date", "files", "read", "quarantined", "deduped", "written")
+
+
 def curate_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: one curate run per raw folder date, in date order."""
     job, run_dates = run_each_day(spark, data_dir)

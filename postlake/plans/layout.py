@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlake.plans.curated import curate, load_posts, with_created_date, write_curated_table
 from postlake.session import scratch_path
 from postlake.sinks.files import read_format, read_partitioned, write_format, write_partitioned
-from postlake.sources.tables import query_table, register_table
+from postlake.sources.tables import publish_table, query_table, register_table
 
 FORMAT_COLUMNS = "id bigint, created_at string, text string, lang string, screen_name string, location string"
 

@@ -75,3 +75,26 @@ def spread_for_cpu(scan: DataFrame) -> DataFrame:
     if scan.rdd.getNumPartitions() >= slots:
         return scan
     return scan.repartition(slots)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def create_new_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that must not exist yet; false if it does."""
+    at, fs = _hadoop_path(spark, path)
+    return fs.createNewFile(at)
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file that this run created with ``create_new_file``."""
+    at, fs = _hadoop_path(spark, path)
+    fs.delete(at, False)
+
+
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a path pattern."""
+    at, fs = _hadoop_path(spark, pattern)
+    return [status.getPath().getName() for status in fs.globStatus(at) or []]

@@ -8,7 +8,7 @@ listing from a real folder without reading file contents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,32 @@ def new_files(listing: DataFrame, committed: DataFrame) -> DataFrame:
     return latest_listing(listing).join(committed.select("path").distinct(), ["path"], "left_anti")
 
 
+def path_ranges(listing: DataFrame, fresh: DataFrame, first: str, last: str, most: int = 32) -> list[tuple[str, str]]:
+    """At most ``most`` ranges of paths that hold all paths of ``fresh``, which
+    lie between ``first`` and ``last``, and as few other listed data files as possible.
+
+    Neighbouring files of a folder that are all new, or all old, become one
+    row first; where only few ranges are allowed, they end at the longest
+    stretches of old files.
+    """
+    if first == last:
+        return [(first, last)]
+    files = (listing.where(is_data_file(F.col("path")) & F.col("path").between(first, last)).select("path").distinct()
+             .join(fresh.select("path", F.lit(True).alias("new")), ["path"], "left").fillna(False, ["new"])
+             .withColumn("folder", F.regexp_extract("path", r"^(.*/)?[^/]*$", 1)))
+    inside = Window.partitionBy("folder").orderBy("path")
+    marked = files.withColumn("turn", (F.col("new") != F.coalesce(F.lag("new").over(inside), ~F.col("new"))).cast("int"))
+    parts = (marked.withColumn("stretch", F.sum("turn").over(inside)).groupBy("folder", "stretch", "new")
+             .agg(F.min("path").alias("first"), F.max("path").alias("last"), F.count(F.lit(1)).alias("files")))
+    order = Window.orderBy("first")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    new = (parts.withColumn("old", F.sum(F.when(F.col("new"), 0).otherwise(F.col("files"))).over(order)).where("new")
+           .withColumn("end", F.max("last").over(before)).withColumn("gap", F.col("old") - F.lag("old").over(order)))
+    gaps = sorted((r["end"], r["first"]) for r in
+                  new.where("gap > 0 and end < first").orderBy(F.desc("gap"), "first").limit(most - 1).collect())
+    return list(zip([first, *[start for _, start in gaps]], [*[end for end, _ in gaps], last]))
+
+
 def list_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """List files under ``root`` at any depth without opening them."""
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)

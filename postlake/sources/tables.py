@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.sinks.files import READ_OPTIONS, parse_partition_spec, stored_schema
+
 
 def scan_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Read a partitioned Parquet folder with the union of all file schemas."""
@@ -38,9 +41,99 @@ def covers(table: T.DataType, data: T.DataType) -> bool:
     return type(table) is type(data)
 
 
+def sql_type(t: T.DataType) -> str:
+    """A type as SQL text, with quoted field names."""
+    if isinstance(t, T.StructType):
+        return "struct<" + ", ".join(f"{quoted(f.name)}: {sql_type(f.dataType)}" for f in t.fields) + ">"
+    if isinstance(t, T.ArrayType):
+        return f"array<{sql_type(t.elementType)}>"
+    return t.simpleString()
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, (bool, int, float)):
+        return str(value).lower()
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def files_table(spark: SparkSession, name: str) -> str | None:
+    """The catalog table that holds the files of a published table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'files_table'").first()
+    return found["value"] if found else name
+
+
+def _rows_sql(table: str, columns: list[str], empty_flags: dict[str, str]) -> str:
+    """SQL for the rows of ``table`` with empty partition values restored.
+
+    Folder names keep no empty text, so those rows are a part of their own.
+    A filter on the column still picks folders in the other part, and drops
+    this one unless it asks for the empty text.
+    """
+    parts: list[tuple[dict[str, str], list[str]]] = [({}, [])]
+    for column, flag in empty_flags.items():
+        c, f = quoted(column), quoted(flag)
+        parts = [(values, [*tests, f"({c} IS NOT NULL OR NOT {f})"]) for values, tests in parts] + [
+            ({**values, column: "''"}, [*tests, f"{c} IS NULL AND {f}"]) for values, tests in parts]
+    return " UNION ALL ".join(
+        "SELECT " + ", ".join(f"{values[c]} AS {quoted(c)}" if c in values else quoted(c) for c in columns)
+        + f" FROM {table}" + (f" WHERE {' AND '.join(tests)}" if tests else "") for values, tests in parts)
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_cols,
+                  new_partitions: list | None = None, source: str = "parquet") -> None:
+    """Show SQL users the files that ``write_partitioned`` put under ``path`` as table ``name``.
+
+    The table has the columns of ``schema``, every value as it was written.
+    With ``new_partitions``, rows of partition values in the order of
+    ``partition_cols``, only these are added, however many there are already.
+    When the columns or the folder have changed, all files are registered
+    anew beside the old table and readers move over in one catalog change.
+    """
+    cols = parse_partition_spec(partition_cols)
+    stored = stored_schema(schema, cols)
+    current = files_table(spark, name)
+    same = (current not in (None, name) and spark.table(current).schema.simpleString() == stored.simpleString()
+            and table_location(spark, name) == table_folder(spark, path))
+    if same and new_partitions is not None:
+        for i in range(0, len(new_partitions), 500):
+            specs = ["PARTITION (" + ", ".join(f"{quoted(c)} = {sql_literal(v)}" for c, v in zip(cols, values)) + ")"
+                     for values in new_partitions[i:i + 500]]
+            spark.sql(f"ALTER TABLE {current} ADD IF NOT EXISTS " + " ".join(specs))
+        spark.catalog.refreshTable(current)
+        return
+    fresh = f"{name}_files_{uuid.uuid4().hex[:8]}"
+    columns = ", ".join(f"{quoted(f.name)} {sql_type(f.dataType)}" for f in stored.fields)
+    options = ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in READ_OPTIONS.get(source, {}).items())
+    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING {source}" + (f" OPTIONS ({options})" if options else "")
+              + (f" PARTITIONED BY ({', '.join(map(quoted, cols))})" if cols else "") + f" LOCATION {sql_literal(path)}")
+    if cols:
+        spark.catalog.recoverPartitions(fresh)
+    if current == name:
+        spark.sql(f"DROP TABLE {name}")
+    flags = {c: flag for c in cols if (flag := f"{c}_is_empty") in stored.fieldNames()}
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('files_table' = '{fresh}') AS {_rows_sql(fresh, schema.fieldNames(), flags)}")
+    if current not in (None, name):
+        spark.sql(f"DROP TABLE {current}")
+
+
+def table_folder(spark: SparkSession, path: str) -> str:
+    """A folder the way the catalog writes it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(at).toString()
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The folder of a catalog table, or None when there is no such table."""
-    if not spark.catalog.tableExists(name):
+    name = files_table(spark, name)
+    if name is None:
         return None
     found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
     return found["data_type"] if found else None
