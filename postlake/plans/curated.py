@@ -21,9 +21,9 @@ from postlake.operators.dedup import dedup_rows, dedup_with_copies
 from postlake.operators.flatten import flatten_struct
 from postlake.operators.nulls import drop_null_fields as _drop_null_fields
 from postlake.operators.nulls import kept_leaf_names, null_field_profile as _null_field_profile
-from postlake.session import read_table, scratch_path
+from postlake.session import file_names, files_version, read_table, scratch_path
 from postlake.sinks.files import write_partitioned
-from postlake.sources.tables import scan_partition
+from postlake.sources.tables import publish_table, scan_partition, table_location
 
 DEFAULT_DAY = _dt.date(2024, 3, 14)
 
@@ -59,14 +59,26 @@ def curated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_created_date(curate(load_posts(spark, data_dir)))
 
 
-def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
-    """One day of curated posts.
+def publish_posts(spark: SparkSession, data_dir: str) -> str:
+    """Publish the curated posts as a SQL table partitioned by ``CreatedDate`` and return its name.
 
-    The day is chosen before de-duplication (equal rows have equal dates),
-    so only that day's rows are shuffled.
+    The name tells which files the table was made from.  As long as those are
+    unchanged it serves all questions; a rewritten or extended posts table
+    gets a new one.
     """
-    posts = with_created_date(load_posts(spark, data_dir))
-    return curate(posts.where(F.col("CreatedDate") == F.lit(day)))
+    name = f"curated_posts_{files_version(spark, f'{data_dir.rstrip("/")}/posts.parquet')}"
+    where = table_location(spark, name)
+    if where is None or not file_names(spark, f"{where}/*"):
+        posts = with_created_date(curate(load_posts(spark, data_dir)))
+        root = scratch_path(spark, "curated-posts")
+        write_partitioned(posts, root, ["CreatedDate"])
+        publish_table(spark, name, root, posts.schema, ["CreatedDate"])
+    return name
+
+
+def curated_day(spark: SparkSession, data_dir: str, day: _dt.date) -> DataFrame:
+    """One day of curated posts, read from its partition of the published table."""
+    return spark.table(publish_posts(spark, data_dir)).where(F.col("CreatedDate") == F.lit(day))
 
 
 # -- ranking questions --------------------------------------------------------

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from postlake.functions.dates import utc_date
 from postlake.operators import filters as flt
 from postlake.operators.topk import first_per_group
+from postlake.plans.captures import capture_and_curate_day, capture_run, spec_select
 from postlake.plans.curate import CurateJob, curated_columns, whole_listing
 from postlake.plans.feed import posts_of
 from postlake.plans.specs import get_spec, load_specs
-from postlake.session import read_table, scratch_path, spread_for_cpu
+from postlake.session import read_table, scratch_path, spread_for_cpu, stored
 from postlake.sinks.land import land_raw, one_line, read_landed
 from postlake.sources.listing import folder_date, latest_listing, list_raw_files
 from postlake.sources.raw import scan_raw_lines
@@ -153,32 +154,17 @@ def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- captures ----------------------------------------------------------------
 
-def _feed_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/feed_messages.parquet"
-
-
-def _spec_select(spec: flt.CaptureSpec):
-    def condition(p):
-        return flt.spec_condition(spec, p["text"], p["coordinates"], p["place"], p["lang"])
-    return cap.spec_selector(condition, posts_of)
-
-
 def capture_limit(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Take the first ``n`` feed messages in ``seq`` order, whatever they hold, then stop."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    from postlake.streaming.source import feed_stream
-    root = scratch_path(spark, "capture-limit")
-    log = cap.run_capture(spark, feed_stream(spark, _feed_path(data_dir)), n, f"{root}/checkpoint", f"{root}/log")
-    return log.select("seq", "value")
+    return capture_run(read_table(spark, data_dir, "feed_messages"), n, scratch_path(spark, "capture-limit"), "first").select("seq", "value")
 
 
-def capture(spark: SparkSession, data_dir: str, spec: flt.CaptureSpec, root: str) -> DataFrame:
-    """Capture one spec's first ``size`` matching messages into ``root/raw``."""
-    from postlake.streaming.source import feed_stream
+def capture(spark: SparkSession, data_dir: str, spec: flt.CaptureSpec, root: str, run: str = "first") -> DataFrame:
+    """Capture one spec's next ``size`` matching messages into ``root/raw``."""
     spec.validate()
-    return cap.run_capture(spark, feed_stream(spark, _feed_path(data_dir)), spec.effective_size,
-                           f"{root}/checkpoint", f"{root}/log", raw_root=f"{root}/raw", select=_spec_select(spec))
+    return capture_run(read_table(spark, data_dir, "feed_messages"), spec.effective_size, root, run, spec_select(spec))
 
 
 def capture_feed_to_raw(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> DataFrame:
@@ -192,7 +178,8 @@ def feed_to_table(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> Da
     """Capture one spec into the raw zone, then curate the landed files into a table."""
     spec = get_spec(spark, data_dir, spec_id)
     root = scratch_path(spark, "feed-to-table")
-    capture(spark, data_dir, spec, root)
+    if capture(spark, data_dir, spec, root).isEmpty():
+        return spark.createDataFrame([], SUMMARY)
     raw = f"{root}/raw"
     job = CurateJob(spark, f"{root}/curated", f"{root}/progress", _table_name("feed_table"))
     rep = job.run(scan_raw_lines(spark, raw), list_raw_files(spark, raw))
@@ -201,6 +188,22 @@ def feed_to_table(spark: SparkSession, data_dir: str, spec_id: int = 1002) -> Da
     return curated_columns(spark.table(job.table))
 
 
+def scheduled_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day after day, every valid active spec captures its share of the day's feed,
+    and what was landed is curated into one published table."""
+    feed = read_table(spark, data_dir, "feed_messages")
+    specs = stored(flt.valid_specs(load_specs(spark, data_dir)).where(F.col("active")), "specs")
+    root = scratch_path(spark, "scheduled")
+    job = CurateJob(spark, f"{root}/curated", f"{root}/progress", _table_name("scheduled"))
+    days = [r[0] for r in feed.select(utc_date("received_at").alias("day")).distinct().orderBy("day").collect()]
+    runs = [(report.run_id, day) for day in days
+            if (report := capture_and_curate_day(feed, specs, day, root, job)) is not None and report.files]
+    rows = job.read_table()
+    if rows is None:
+        return spark.createDataFrame([], f"run_date date, {SUMMARY}")
+    return curated_columns(rows.join(F.broadcast(spark.createDataFrame(runs, "run_id bigint, run_date date")), ["run_id"]), "run_date")
+
+
 def _matching_feed(spark: SparkSession, data_dir: str, spec: flt.CaptureSpec) -> DataFrame:
     posts = posts_of(spread_for_cpu(read_table(spark, data_dir, "feed_messages")))
     return posts.where(flt.spec_condition(spec, F.col("text"), F.col("coordinates"), F.col("place"), F.col("lang")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -82,6 +83,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever a file of a table is added, removed or rewritten."""
+    at, fs = _hadoop_path(spark, path)
+    files = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(at))
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def create_new_file(spark: SparkSession, path: str) -> bool:
     """Create an empty file that must not exist yet; false if it does."""
     at, fs = _hadoop_path(spark, path)

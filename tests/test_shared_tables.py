@@ -143,3 +143,19 @@ def test_sql_finds_every_partition_value(spark, tmp_path):
     assert "(lang#" in plan.split("PartitionFilters: [")[1] and "Union" not in plan
     assert table_location(spark, "odd_languages").endswith("/t")
     publish_table(spark, "odd_languages", str(tmp_path / "t"), df.schema, "lang", [["more"], [None]])
+
+
+def test_one_day_questions_read_one_partition(spark, tmp_path, sf001):
+    import datetime as dt
+
+    from postlake.plans import curated
+
+    source = spark.read.parquet(os.path.join(sf001, "posts.parquet")).limit(60)
+    for place in ("Here", "There"):
+        rows = source.withColumn("user", F.col("user").withField("location", F.lit(place))).withColumn(
+            "created_at", F.lit("Thu Mar 14 10:00:00 +0000 2024"))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/posts.parquet")
+        found = curated.daily_top_locations(spark, str(tmp_path), dt.date(2024, 3, 14))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(CreatedDate" in plan
+        assert [r["location"] for r in found.collect()] == [place]  # a rewritten table has new answers
