@@ -26,6 +26,9 @@ SHORTEST = 16
 VALUE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
 PART = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_-]*")
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+# The body of a private key between its marker lines, and a value with any symbols right after its name.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(.*?)(?:-----END|\Z)", re.S)
+SYMBOLIC = re.compile(SENSITIVE.pattern + r"""["']?\x20*[:=]\x20*(?:"([!#-~]{12,})"|'([!-&(-~]{12,})'|([!#-&(-~]{12,}))""")
 # Names that code around a credential is made of; the compressor knows them beforehand.
 IDENTIFIERS = (
     "access_key access_token account admin api_key application auth authorization base64 bearer callback certificate "
@@ -39,6 +42,25 @@ IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 1234567890 00000000000000000000")
 
 
+LETTER_PAIRS = {pair for word in re.findall("[a-z]+", IDENTIFIERS.lower()) if len(word) < 26 for pair in zip(word, word[1:])}
+
+
+def looks_generated(value: str) -> bool:
+    """False for words, names and paths: they have few digits between letters
+    or letter pairs that no common name has."""
+    if DIGIT.search(value) and LETTER.search(value):
+        return True
+    pairs = [pair for word in re.findall("[a-z]+", value.lower()) for pair in zip(word, word[1:])]
+    return len(pairs) >= 8 and sum(pair not in LETTER_PAIRS for pair in pairs) >= 0.4 * len(pairs)
+
+
+def changes_often(value: str) -> bool:
+    """Whether the kind of character (lower case, upper case, digit, symbol)
+    changes as often as in a generated password."""
+    kinds = [(c.islower(), c.isupper(), c.isdigit()) for c in value]
+    return sum(a != b for a, b in zip(kinds, kinds[1:])) >= 0.45 * len(value)
+
+
 # From 64 bytes on the compressor also codes single letters, which shortens random strings; pieces stay below.
 PIECE = 60
 
@@ -66,7 +88,7 @@ def parts(start: int, run: str) -> Iterator[tuple[int, str]]:
     ``value`` thus share a part."""
     for m in PART.finditer(run):
         value = m[0].rstrip("/+_-")
-        if len(value) >= SHORTEST and DIGIT.search(value) and LETTER.search(value):
+        if len(value) >= SHORTEST and looks_generated(value):
             yield start + m.start(), value
 
 
@@ -102,7 +124,7 @@ def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: in
             start, end = max(run.start(), word.end()), run.end()
             value = text[start:end]
             run = next(runs, None)
-            if len(value) < SHORTEST or not (DIGIT.search(value) and LETTER.search(value)):
+            if len(value) < SHORTEST or not looks_generated(value):
                 continue
             if novelty(value, surroundings(text, start, end, window)) >= least:
                 values.update(v for _, v in parts(0, value))
@@ -119,6 +141,25 @@ def novel_spans(text: str, known: list[tuple[int, int]], least: float, reach: in
     return sorted((a, b) for b, a in found.items())
 
 
+def private_keys(text: str, least: float) -> Iterator[tuple[int, int]]:
+    """The whole body of every private key, from its first to its last line."""
+    for m in KEY_BLOCK.finditer(text):
+        first, last = VALUE.search(text, m.start(1), m.end(1)), m[1].rstrip()
+        if first and novelty(text[first.start():m.end(1)][:PIECE], "") >= least:
+            yield m.start(1) + len(m[1]) - len(m[1].lstrip()), m.start(1) + len(last)
+
+
+def symbolic_values(text: str, least: float, window: int) -> Iterator[tuple[int, int]]:
+    """Generated passwords with symbols that stand right after their name."""
+    for m in SYMBOLIC.finditer(text):
+        group = m.lastindex
+        value = m[group].rstrip(",;)")
+        start, end = m.start(group), m.start(group) + len(value)
+        if not VALUE.fullmatch(value) and "://" not in value and changes_often(value) and novelty(
+                value, surroundings(text, start, end, window)) >= least:
+            yield start, end
+
+
 # Plain searches for these tell quickly that a text needs neither slow pattern.
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "authorization", "signature", "session",
          "client", "connection")
@@ -132,6 +173,8 @@ def text_secrets(text: str, least: float = 0.8, reach: int = 40, window: int = 2
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if hinted:
+        whole = [*private_keys(text, least), *symbolic_values(text, least, window)]
+        found += [(a, 3, b) for a, b in whole]
         found += [(a, 3, b) for a, b in novel_spans(text, [(a, b) for a, _, b in found], least, reach, window)]
     return sorted(found)
 
@@ -144,7 +187,8 @@ def find_secrets(docs: DataFrame, least_novelty: float = 0.8) -> DataFrame:
     points, ``end`` exclusive, ordered by start and kind.  Kinds are
     ``assign``, ``access``, ``hex`` and ``novel``: a string after a
     sensitive word that a compressor primed with the surrounding text and
-    common identifiers can't shorten, and its copies elsewhere in the text.  A null or empty text has none.
+    common identifiers can't shorten, and its copies elsewhere in the text.
+    The body of a private key is one span.  A null or empty text has none.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
