@@ -129,8 +129,10 @@ def key_presence_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     in the same pass; a post has at least its ``id``, so no file is lost.
     """
     p = msg.posts_only(load_feed(spark, data_dir)).select("path", "value")
-    entries = F.transform(F.map_entries(F.from_json("value", "map<string,string>")),
-                          lambda e: F.struct(e["key"].alias("key"), e["value"].alias("val")))
+    given = F.map_entries(F.from_json("value", "map<string,string>"))
+    # A key that a post repeats counts once, with its last value.
+    keys = F.array_distinct(F.transform(given, lambda e: e["key"]))
+    entries = F.transform(keys, lambda k: F.struct(k.alias("key"), F.element_at(F.filter(given, lambda e: e["key"] == k), -1)["value"].alias("val")))
     post = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("val"))
     counts = (p.select("path", F.inline(F.array_append(entries, post))).groupBy("path", "key")
               .agg(F.count(F.lit(1)).alias("present"), F.count("val").alias("non_null")))

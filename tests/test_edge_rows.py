@@ -148,6 +148,12 @@ def test_key_presence_counts_posts_once(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [("a", "id", 2, 2, 2), ("a", "x", 1, 0, 2)]
 
 
+def test_key_presence_of_repeated_keys(spark, tmp_path):
+    feed_file(spark, str(tmp_path / "feed_messages.parquet"), "a", ['{"id":1,"x":1,"x":null}', '{"id":2,"x":null,"x":3}'], 0)
+    got = feed.key_presence_by_file(spark, str(tmp_path)).select("key", "present", "non_null", "posts")
+    assert sorted(map(tuple, got.collect())) == [("id", 2, 2, 2), ("x", 2, 1, 2)]
+
+
 def test_empty_partition_values_come_back(spark, tmp_path):
     rows = [(1, ""), (2, None), (3, "en")]
     df = spark.createDataFrame(rows, "id int, lang string")
