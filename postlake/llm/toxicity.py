@@ -134,14 +134,30 @@ class Lexicon:
         return (end - start >= 3) & (np.isin(head, list(heads)) | np.isin(tail, list(tails)))
 
 
+def mark_role(text: str, at: int) -> str | None:
+    """Whether the quotation mark at ``at`` is ``open`` or ``close``; None for an apostrophe.
+
+    A mark opens next to the word after it and closes next to the word before
+    it, which holds for all languages' pairs.  Where spaces stand on both
+    sides, as in French, the form of the mark decides.
+    """
+    before, after = text[at - 1:at], text[at + 1:at + 2]
+    free = not before or before.isspace() or before in "([{-—–…:"
+    ends = not after or after.isspace() or after in ".,;:!?)]}-—–…"
+    if free != ends:
+        return "open" if free else "close"
+    return ("open" if text[at] in "«„“‘" else "close" if text[at] in "»”’" else None) if free else None
+
+
 def is_quoted(text: str, start: int, end: int, reach: int = 60) -> bool:
-    """Whether the window around a term marks it as somebody else's words."""
-    before, after = text[max(0, start - reach):start], text[end:end + reach]
-    opened = max((before.rfind(q) for q in QUOTES), default=-1)
-    closed = min((i for q in QUOTES if (i := after.find(q)) >= 0), default=-1)
-    if opened >= 0 and closed >= 0 and "\n" not in before[opened:] + after[:closed]:
+    """Whether the window around a term marks it as somebody else's words: the
+    nearest mark before it opens a quotation and the nearest after it closes one."""
+    before = range(start - 1, max(0, start - reach) - 1, -1)
+    after = range(end, min(len(text), end + reach))
+    opened, closed = (next(((i, role) for i in side if text[i] in QUOTES and (role := mark_role(text, i))), (0, None)) for side in (before, after))
+    if opened[1] == "open" and closed[1] == "close" and "\n" not in text[opened[0]:closed[0]]:
         return True
-    return any(w.lower() in REPORTING for w in WORD.findall(before)[-3:])
+    return any(w.lower() in REPORTING for w in WORD.findall(text[max(0, start - reach):start])[-3:])
 
 
 def find_terms(lexicon: Lexicon, data: np.ndarray, at: np.ndarray, known: dict[int, int | None]) -> tuple[np.ndarray, ...]:
