@@ -26,24 +26,34 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
+def own_id(columns: list[str]) -> str:
+    """A name for the ids that documents came with which none of their columns has."""
+    name = "_own_id"
+    while name.lower() in {c.lower() for c in columns}:
+        name += "_"
+    return name
+
+
 def with_row_keys(docs: DataFrame, nulls_last: bool = False) -> DataFrame:
     """The documents with a ``doc_id`` that no two rows share and that sorts
-    like the ids they came with, which ``_own_id`` keeps.
+    like the ids they came with, which a column named by ``own_id`` keeps.
 
     Ids that are unique serve themselves.  If some are missing or used again,
     the rows are numbered in order of id and stored, so the numbers stay.
     """
-    rows = docs.withColumn("_own_id", F.col("doc_id"))
+    own = own_id(docs.columns)
+    rows = docs.withColumn(own, F.col("doc_id"))
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         return rows
-    order = F.asc_nulls_last("_own_id") if nulls_last else F.asc_nulls_first("_own_id")
+    order = F.asc_nulls_last(own) if nulls_last else F.asc_nulls_first(own)
     placed = rows.withColumn("doc_id", F.monotonically_increasing_id()).orderBy(order, "doc_id")
     return stored(placed.withColumn("doc_id", F.monotonically_increasing_id()), "row-keys")
 
 
 def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Undo ``with_row_keys``."""
-    return rows.select(*[F.col("_own_id").alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in columns])
+    own = own_id(columns)
+    return rows.select(*[F.col(own).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
