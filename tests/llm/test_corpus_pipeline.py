@@ -25,3 +25,13 @@ def test_texts_with_one_id_are_mixed_apart(spark):
     for r in mixed:
         words[r["source"]] += len(r["text"].split())
     assert sum(words.values()) in (13, 14) and words["a"] <= 8 and words["b"] <= 4 and words["c"] <= 6
+
+
+def test_columns_of_any_name_survive(spark):
+    """Made-up documents with a column that has the name the stages would use."""
+    rows = [(7, "one text", 70), (7, "another text", 71), (None, "one text", 72), (9, "one text", 73)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _own_id int")
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.separate_documents):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert len(set(map(tuple, kept.collect())) & set(rows)) == 2
