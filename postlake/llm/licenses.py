@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,10 +53,49 @@ for _short, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
         TEMPLATES[f"CC-{_short}-{_v} notice"] = (
             f"Licensed under [[CC {_short} {_v}]].",
             f"This work is licensed under a [[Creative Commons {_old} {_v}]] {_area} License.")
+# What follows these words up to the end of the licence expression is the licence's name.
+DECLARED = "SPDX identifier"
+TEMPLATES[DECLARED] = "[[SPDX-License-Identifier]]"
+EXPRESSION = re.compile(rb"[ \t]*:[ \t]*(\(*[\w+-]+(?:[.:][\w+-]+)*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w+-]+(?:[.:][\w+-]+)*\)*)*)")
+# Titles that tell the texts in ``license_texts`` from later and earlier versions.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "The Artistic License",
+    "BSL-1.0": "Boost Software License Version 1.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 GAP = np.ones(256, bool)
 GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+def full_texts(folder: str | Path = Path(__file__).parent / "license_texts", titles: dict[str, str] = TITLES) -> dict[str, str]:
+    """A template ``<name> text`` for every file ``<name>.txt`` of a folder.
+
+    The words that ``titles`` gives for a name must stand together in a
+    document; a licence without a title there is known by its text alone.
+    """
+    found = {}
+    for file in sorted(Path(folder).glob("*.txt")):
+        text = file.read_text("utf-8")
+        if file.stem in titles:
+            title = r"\W+".join(map(re.escape, titles[file.stem].split()))
+            text, marked = re.subn(title, r"[[\g<0>]]", text, count=1, flags=re.IGNORECASE)
+            if not marked:
+                raise ValueError(f"{file} has no title {titles[file.stem]!r}")
+        found[f"{file.stem} text"] = text
+    return found
+
+
 def hashed_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, end and hash of every run of letters and digits, and each text's first."""
     start, end, first = word_spans(data, at, GAP[data])
@@ -85,6 +125,8 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int) -> tupl
     band`` of the text.  A match scores 1 and a gap or substitution -1.
     Returns matched template words and the first and last matched text word, exclusive.
     """
+    if shift >= 0 and np.array_equal(template, text[shift:shift + len(template)]):
+        return len(template), shift, shift + len(template)
     best, width = (0, 0, 0, 0), 2 * band + 1
     # Per cell: score, matched words, first text word.
     above = [(0, 0, -1)] * (width + 1)
@@ -122,25 +164,48 @@ def best_apart(rows: list[tuple]) -> list[tuple]:
     return sorted(kept)
 
 
+def copies(parts: Iterable[tuple[int, int, int, int, int]], apart: int) -> Iterator[tuple[int, int, int]]:
+    """Put the sections of a template together that belong to one copy of it.
+
+    ``parts`` holds, per section found, where in the text the template would begin, the section,
+    its matched words and its first and last text word, exclusive.  Sections of one copy
+    agree about the beginning, up to the words inserted or left out between two of them.
+    Yields matched words, first and last text word, exclusive, of each copy.
+    """
+    copy, last = {}, None
+    for part in [*sorted(parts), None]:
+        if copy and (part is None or part[0] > last + apart):
+            yield sum(p[2] for p in copy.values()), min(p[3] for p in copy.values()), max(p[4] for p in copy.values())
+            copy = {}
+        if part is not None:
+            last = part[0]
+            if part[1] not in copy or part[2] > copy[part[1]][2]:
+                copy[part[1]] = part
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] | None = None, least_coverage: float = 0.8,
-                  gram: int = 3, window: int = 2, band: int = 8) -> DataFrame:
-    """Find where documents carry the text of a licence template.
+                  gram: int = 3, window: int = 2, band: int = 8, section: int = 100) -> DataFrame:
+    """Find where documents carry a licence: its full text, a notice or an SPDX identifier.
 
     An inverted index holds each template's winnowed fingerprints.  Every
     run of ``gram`` words of every text is looked up in it; hits near one
-    diagonal are one candidate, which a banded alignment settles.
+    diagonal are one candidate, which a banded alignment settles.  Templates
+    longer than ``section`` words are aligned section by section, so words
+    inserted into a long text don't move the rest out of the band.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns
+    Takes ``doc_id`` and ``text``; other columns are ignored.  ``templates`` are by default
+    ``TEMPLATES`` and ``full_texts()``; add your own to these.  Returns
     ``doc_id, license, coverage, start, end``: a row for every place where
     at least ``least_coverage`` of a template's words match, with the span in
     code points; where spans overlap, the best template's.  A template may have
     several wordings, and its words in ``[[double brackets]]`` must stand in
     the text with nothing between them.  Letter case, punctuation and line breaks don't matter.
+    An SPDX identifier is reported as ``<expression> identifier``.
     Documents without a licence, null and empty texts give no row.
     """
-    templates = TEMPLATES if templates is None else templates
+    templates = TEMPLATES | full_texts() if templates is None else templates
     wordings = [(name, text) for name, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
-    names, words, marked, index = [name for name, _ in wordings], [], [], defaultdict(list)
+    names, words, marked, sections, index = [name for name, _ in wordings], [], [], [], []
 
     def word_list(text: str) -> np.ndarray:
         data = np.frombuffer(text.encode(), np.uint8)
@@ -148,42 +213,81 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] |
 
     for k, (_, text) in enumerate(wordings):
         words.append(word_list(text))
-        marked.append([word_list(m) for m in re.findall(r"\[\[(.+?)\]\]", text)])
+        marked.append([word_list(m) for m in re.findall(r"\[\[(.+?)\]\]", text, re.DOTALL)])
         if len(words[k]) < gram:
             raise ValueError(f"template {names[k]!r} has fewer than {gram} words")
         hashes = grams(words[k], gram)
-        for i in winnow(hashes, window):
-            index[int(hashes[i])].append((k, i))
-    prints = np.array(sorted(index), np.uint64)
+        chosen = winnow(hashes, window)
+        cuts = np.linspace(0, len(words[k]), 1 - -len(words[k]) // section).astype(int).tolist()
+        for a, b in zip(cuts, cuts[1:]):
+            own = [i for i in chosen if a <= i < b]
+            # Every differing word spoils up to ``gram`` fingerprints; half of the rest may go to inserted words.
+            least_hits = max(1, (len(own) - gram * int((1 - least_coverage) * (b - a))) // 2)
+            index += [(int(hashes[i]), len(sections), i) for i in own]
+            sections.append((k, a, b, min(band, (b - a - 1) // 2), least_hits))
+    index.sort()
+    prints = np.array([h for h, _, _ in index], np.uint64)
+    print_section, print_word = np.array([i[1:] for i in index]).T
+    least = np.array([s[4] for s in sections])
+
+    def candidates(hashes: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], dict[int, list[int]]]:
+        """Per text and template: the sections hit, and where in the text the template would begin."""
+        found = grams(hashes, gram)
+        place = np.searchsorted(prints, found)
+        at = np.flatnonzero(prints[np.minimum(place, len(prints) - 1)] == found)
+        times = np.searchsorted(prints, found[at], "right") - place[at]
+        entry = np.arange(times.sum()) + np.repeat(place[at] - np.cumsum(times) + times, times)
+        at = np.repeat(at, times)
+        text = np.searchsorted(first, at, "right") - 1
+        begin, part = at - first[text] - print_word[entry], print_section[entry]
+        order = np.lexsort((begin, part, text))
+        text, part, begin = text[order], part[order], begin[order]
+        group = np.cumsum((np.diff(text, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        key = group * (np.ptp(begin) + band + 1 if len(begin) else 1) + begin
+        hits = np.searchsorted(key, key + band, "right") - np.arange(len(key))
+        out = defaultdict(lambda: defaultdict(list))
+        for h in np.flatnonzero(hits >= least[part]).tolist():
+            s, b = int(part[h]), int(begin[h])
+            begins = out[int(text[h]), sections[s][0]][s]
+            if not begins or b > begins[-1] + sections[s][3]:
+                begins.append(b)
+        return out
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for first_text, _, data, at in text_blocks(batch.column(1)):
                 start, end, hashes, first = hashed_words(data, at)
-                found = grams(hashes, gram)
-                place = np.minimum(np.searchsorted(prints, found), len(prints) - 1)
-                places = defaultdict(set)
-                for w in np.flatnonzero(prints[place] == found).tolist():
-                    text = int(np.searchsorted(first, w, "right")) - 1
-                    for k, i in index[int(found[w])]:
-                        places[text, k].add(w - int(first[text]) - i)
-                for (text, k), shifts in places.items():
-                    own = hashes[first[text]:first[text + 1]]
-                    done = None
-                    for shift in sorted(shifts):
-                        if done is not None and shift <= done + band:
+                matches = []
+                for (text, k), hit in candidates(hashes, first).items():
+                    least_words = least_coverage * len(words[k])
+                    if sum(sections[s][2] - sections[s][1] for s in hit) < least_words:
+                        continue
+                    own, parts = hashes[first[text]:first[text + 1]], []
+                    for s, begins in hit.items():
+                        _, a, b, reach, _ = sections[s]
+                        for begin in begins:
+                            lo = max(0, begin + a - reach)
+                            matched, x, y = align(words[k][a:b], own[lo:max(lo, begin + b + reach)], begin + a - lo, reach)
+                            if 2 * matched >= b - a:
+                                parts.append((begin, s, matched, lo + x, lo + y))
+                    for matched, x, y in copies(parts, min(section, len(words[k]) // 2)):
+                        if matched >= least_words and all((grams(own[x:y], len(m)) == grams(m, len(m))).any() for m in marked[k]):
+                            matches.append((text, k, matched, int(start[first[text] + x]), int(end[first[text] + y - 1])))
+                if matches:
+                    points = np.cumsum((data & 0xC0) != 0x80)
+                for text, k, matched, a, b in matches:
+                    name = names[k]
+                    if name == DECLARED:
+                        expression = EXPRESSION.match(data, b, int(at[text + 1]))
+                        if not expression:
                             continue
-                        done = shift
-                        lo = max(0, shift - band)
-                        part = own[lo:shift + len(words[k]) + band]
-                        matched, a, b = align(words[k], part, shift - lo, band)
-                        together = all((grams(part[a:b], len(m)) == grams(m, len(m))).any() for m in marked[k])
-                        if matched >= least_coverage * len(words[k]) and together:
-                            a, b = start[first[text] + lo + a], end[first[text] + lo + b - 1]
-                            head = len(data[at[text]:a].tobytes().decode("utf-8", "replace"))
-                            rows.append((2 * matched - len(words[k]), first_text + text, names[k], matched / len(words[k]), head,
-                                         head + len(data[a:b].tobytes().decode("utf-8", "replace"))))
+                        name, b = expression[1].decode(), expression.end()
+                        extra = max(0, name.count(")") - name.count("("))  # closes a bracket around the whole remark
+                        name, b = name[:len(name) - extra] + " identifier", b - extra
+                    before = points[at[text]] - 1
+                    rows.append((2 * matched - len(words[k]), first_text + text, name, matched / len(words[k]),
+                                 int(points[a] - before) - 1, int(points[b - 1] - before)))
             if rows:
                 text, name, coverage, a, b = zip(*best_apart(rows))
                 yield pa.RecordBatch.from_arrays(
@@ -192,4 +296,3 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] |
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         scan, "doc_id bigint, license string, coverage double, start bigint, end bigint")
-
