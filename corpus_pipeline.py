@@ -56,19 +56,28 @@ def with_own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*[F.col(own).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in columns])
 
 
+def without(rows: DataFrame, copies: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``doc_id`` is not among ``copies``.
+
+    The ids are stored first.  So Spark knows their size, and shuffles the
+    texts only if the ids are too many to be sent to every task.
+    """
+    gone = stored(copies.select(F.col("doc_id").alias("_copy")), name)
+    return rows.join(gone, rows["doc_id"] == gone["_copy"], "left_anti")
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row, one with the largest id, of each group of identical texts."""
     rows = with_row_keys(docs)
-    copies = exact_duplicates(rows).where("not kept").select(F.col("doc_id").alias("_copy"))
-    return with_own_ids(rows.join(copies, rows["doc_id"] == copies["_copy"], "left_anti"), docs.columns)
+    return with_own_ids(without(rows, exact_duplicates(rows).where("not kept"), "copies"), docs.columns)
 
 
 def separate_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row, one with the smallest id, of each group of near duplicates:
     five-word shingles with a Jaccard similarity of 0.8 or more."""
     rows = with_row_keys(docs, nulls_last=True)
-    near = near_duplicates(rows, words=5, percent=80).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return with_own_ids(rows.join(near, rows["doc_id"] == near["_copy"], "left_anti"), docs.columns)
+    near = near_duplicates(rows, words=5, percent=80).where("doc_id <> component_id")
+    return with_own_ids(without(rows, near, "near-copies"), docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
