@@ -1,7 +1,10 @@
 """Rows that arrive twice and ids that are used again.  All texts are made up for the tests."""
 
+import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,3 +38,17 @@ def test_columns_of_any_name_survive(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert len(set(map(tuple, kept.collect())) & set(rows)) == 2
+
+
+def test_all_stages_from_tables_to_sequences(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
+    pieces = corpus_pipeline.run(spark, source)
+    assert pieces.select("doc_id").distinct().join(docs, "doc_id", "left_anti").isEmpty()
+    fill = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert fill.where("n > 2048 or n <> end").isEmpty() and not fill.isEmpty()
+
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    nothing = corpus_pipeline.run(spark, str(tmp_path))
+    assert nothing.columns == pieces.columns and nothing.isEmpty()
