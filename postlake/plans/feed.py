@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from postlake.functions import messages as msg
 from postlake.functions.dates import created_date, utc_date
-from postlake.functions.schema import typed_leaves, variant_schema_to_type
+from postlake.functions.schema import shape_leaves, variant_schema_to_type
 from postlake.session import read_table, spread_for_cpu
 
 # Post fields the feed analyses read, as (name, variant path, type).
@@ -89,10 +89,17 @@ def delivery_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaf paths and resolved types of the union schema of all post messages."""
-    schema = object_schema(msg.posts_only(load_feed(spark, data_dir)))
-    leaves = typed_leaves(schema)
-    return spark.createDataFrame(leaves, "field string, type string")
+    """Leaf paths of all post messages and the type that holds the values of each.
+
+    Posts are grouped by shape first, and only the distinct shapes are taken
+    apart.  So a key that holds an object in one post and a number in another
+    keeps the object's leaves beside its own.
+    """
+    shapes = msg.posts_only(load_feed(spark, data_dir)).select(F.schema_of_variant("_v").alias("shape")).distinct()
+    leaves_of = F.udf(shape_leaves, "array<struct<field string, type string>>", useArrow=True)
+    kinds = shapes.select(F.inline(leaves_of("shape"))).groupBy("field").agg(F.collect_set("type").alias("kinds"))
+    numbers = F.size(F.array_except("kinds", F.array(F.lit("bigint"), F.lit("double")))) == 0
+    return kinds.select("field", F.when(F.size("kinds") == 1, F.col("kinds")[0]).when(numbers, "double").otherwise("string").alias("type"))
 
 
 def deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:

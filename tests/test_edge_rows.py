@@ -197,3 +197,14 @@ def test_first_rows_of_a_hot_group(spark):
     df = spark.range(5000).select(F.when(F.col("id") % 100 == 0, "b").otherwise("a").alias("g"), "id")
     got = first_per_group(df, ["g"], "id", 2000).groupBy("g").agg(F.count("*"), F.max("id"), F.max("position"))
     assert sorted(map(tuple, got.collect())) == [("a", 2000, 2020, 2000), ("b", 50, 4900, 50)]
+
+
+def test_leaves_of_keys_that_hold_objects_and_values(spark, tmp_path):
+    """Made-up posts whose keys change their kind and have unusual names."""
+    posts = ['{"id":1,"x":1,"2fa":true,"n":1}', '{"id":2,"x":{"a":1,"b":[]},"a.b":"t","n":1.5,"o":{}}',
+             '{"id":3,"x":[{"a":"s"},null],"m":1,"q`":null,"OBJECT":2}', '{"id":4,"m":"1","x":{"a":2.5},"q`":[[1]]}', '{"x":"no post"}', "broken"]
+    rows = [(i, "p", i, v) for i, v in enumerate(posts)]
+    spark.createDataFrame(rows, "seq bigint, path string, line_no bigint, value string").write.parquet(f"{tmp_path}/feed_messages.parquet")
+    got = {r["field"]: r["type"] for r in feed.infer_feed_schema(spark, str(tmp_path)).collect()}
+    assert got == {"id": "bigint", "x": "bigint", "2fa": "boolean", "n": "double", "x.a": "double", "x[].a": "string", "a.b": "string",
+                   "m": "string", "q`[][]": "bigint", "OBJECT": "bigint"}
