@@ -124,6 +124,18 @@ def _compare(least: float, tables: int, chunk: int = 1000):
     return compare
 
 
+def _with_repeated_ids(ids: DataFrame, **options: float) -> DataFrame:
+    """Link vectors some of which share an id: they are numbered in order of id, which stays the order of the groups."""
+    rows = ids.where("vec_id is not null").withColumn("own", F.col("vec_id")).orderBy("own")
+    numbered = stored(rows.withColumn("vec_id", F.monotonically_increasing_id()), "numbered-vectors")
+    own = numbered.select("vec_id", "own")
+    first = own.select(F.col("vec_id").alias("component_id"), F.col("own").alias("component"))
+    linked = near_duplicate_vectors(numbered, **options).join(own, "vec_id").join(first, "component_id")
+    no_id = ids.where("vec_id is null").select("vec_id", F.lit(0).cast("bigint"), "vec_id")
+    return (linked.select(F.col("own").alias("vec_id"), "n_links", F.col("component").alias("component_id")).union(no_id)
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, tables: int = 8, tile_rows: int = 4000) -> DataFrame:
     """Link vectors whose cosine is at least ``least_cosine`` and group what links connect.
 
@@ -139,6 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9, tables
     compared block by block.  Each link is counted in the smallest of the buckets the two share.
     """
     ids = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("embedding"))
+    if not ids.where("vec_id is not null").groupBy("vec_id").count().where("count > 1").isEmpty():
+        return _with_repeated_ids(ids, least_cosine=least_cosine, tables=tables, tile_rows=tile_rows)
     fine = F.coalesce(
         (F.size("embedding") > 0) & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull(), F.lit(False))
