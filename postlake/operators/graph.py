@@ -1,6 +1,6 @@
-"""Graphs held as tables of links: connected components and PageRank.
+"""Graphs held as tables of links: connected components, ends of chains and PageRank.
 
-Both work in steps.  Every step is one table in the shared folder, so a lost
+All work in steps.  Every step is one table in the shared folder, so a lost
 executor never repeats an earlier one.
 """
 
@@ -52,6 +52,33 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         roots.select("node", F.col("node").alias("component")))
 
 
+def chain_ends(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, end, steps)``: the ends that each node leads to by ``links`` from
+    ``a`` to ``b``, and the fewest steps there.  An end has no link out.
+
+    Walks double in length each time, so a chain of a million links takes
+    about twenty steps.  Nodes that lead only into a circle have no row.
+    """
+    pairs = links.select(F.col(a).alias("node"), F.col(b).alias("to")).where("node is not null and to is not null").distinct()
+    pairs = stored(pairs, "links")
+    inner = pairs.select(F.col("node").alias("inner")).distinct()
+    first = stored(pairs.join(inner, F.col("to") == F.col("inner"), "left").select("node", "to", F.col("inner").isNull().alias("ends")), "walks")
+    walks = first.where("not ends").select("node", "to")
+    found = first.where("ends").select("node", F.col("to").alias("end"), F.lit(1).cast("bigint").alias("steps"))
+    length, known = 1, found.count()
+    while True:
+        # A walk of twice the length goes on where one of this length stopped.
+        rest = found.select(F.col("node").alias("to"), "end", (F.col("steps") + length).alias("steps"))
+        longer = walks.join(rest, ["to"]).select("node", "end", "steps")
+        found = stored(found.union(longer).groupBy("node", "end").agg(F.min("steps").alias("steps")), "chain-ends")
+        now = found.count()
+        if now == known:  # an end farther away would have shown at a node nearer to it
+            return found
+        walks = stored(walks.join(walks.select(F.col("node").alias("to"), F.col("to").alias("next")), ["to"])
+                       .select("node", F.col("next").alias("to")).distinct(), "walks")
+        length, known = 2 * length, now
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """``(node, rank)`` for every row of ``nodes`` (distinct ``node``), given
     ``links`` from ``a`` to ``b`` with weight ``w``, one row per pair.

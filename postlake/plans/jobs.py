@@ -9,6 +9,7 @@ same shapes from ``scan_raw_lines`` and ``list_raw_files``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,8 +71,11 @@ def curate_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFram
     return curated_columns(spark.table(job.table))
 
 
-def run_each_day(spark: SparkSession, data_dir: str) -> tuple[CurateJob, list]:
-    """One curate run per raw folder date, in date order; returns the job and its (run id, date) pairs."""
+def run_each_day(spark: SparkSession, data_dir: str, after_run: Callable[[CurateJob], object] | None = None) -> tuple[CurateJob, list]:
+    """One curate run per raw folder date, in date order; returns the job and its (run id, date) pairs.
+
+    ``after_run`` is called with the job after every run that read files.
+    """
     lines, files, days = files_by_day(spark, data_dir)
     job = new_job(spark, "curate-daily")
     run_dates = []
@@ -79,6 +83,8 @@ def run_each_day(spark: SparkSession, data_dir: str) -> tuple[CurateJob, list]:
         rep = job.run(lines, files.where(F.col("folder_date") == F.lit(day)).drop("folder_date"))
         if rep.files:
             run_dates.append((rep.run_id, day))
+            if after_run:
+                after_run(job)
     return job, run_dates
 
 

@@ -1,11 +1,11 @@
-"""Questions about how posts and authors are linked by replies and mentions."""
+"""Questions about how posts and authors are linked by replies, reposts and mentions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators.graph import connected_components, page_rank
+from postlake.operators.graph import chain_ends, connected_components, page_rank
 from postlake.session import read_table, stored
 
 
@@ -23,6 +23,23 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.join(sizes, ["thread_id"]).select("id", "thread_id", "thread_posts")
 
 
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far posts spread: for each reposted original, its reposts at any depth and how many authors made them.
+
+    An original reposts nothing itself, and the table may lack it.  A post
+    whose versions repost different posts counts for all of them.
+    """
+    posts = read_table(spark, data_dir, "posts").select("id", "reposted_status_id", F.col("user.id").alias("user_id"))
+    reposts = chain_ends(posts.where("reposted_status_id is not null"), "id", "reposted_status_id")
+    sizes = reposts.groupBy("end").agg(F.count(F.lit(1)).alias("reposts"), F.count_if(F.col("steps") == 1).alias("direct"),
+                                       F.max("steps").cast("int").alias("depth"))
+    makers = posts.where("id is not null and user_id is not null").select("id", "user_id").distinct()
+    authors = (reposts.join(makers, F.col("node") == F.col("id")).select("end", "user_id").distinct()
+               .groupBy("end").agg(F.count(F.lit(1)).alias("authors")))
+    return sizes.join(authors, ["end"], "left").select(
+        F.col("end").alias("original_id"), "reposts", "direct", "depth", F.coalesce("authors", F.lit(0)).cast("long").alias("authors"))
+
+
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of authors over who mentions and who answers whom, weighted by the number of posts."""
     posts = read_table(spark, data_dir, "posts").select(

@@ -25,9 +25,18 @@ def author_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("last", "location"))["location"].alias("last_location")).where("locations > 1"))
 
 
+QUALITY_RULES = ("no_date", "no_author", "no_text", "negative_count", "bad_point", "repeated_id")
+
+
 def check_curated_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and rule, how many curated posts there are and how many break the rule."""
-    posts = curated_posts(spark, data_dir).select(
+    return (faults_by_day(curated_posts(spark, data_dir)).unpivot(["CreatedDate", "posts"], list(QUALITY_RULES), "rule", "broken")
+            .select("CreatedDate", "rule", "posts", "broken"))
+
+
+def faults_by_day(curated: DataFrame) -> DataFrame:
+    """A row per ``CreatedDate``: its ``posts``, and for every quality rule how many of them break it."""
+    posts = curated.select(
         "CreatedDate", "id", "text", "repost_count", "favorite_count", "coordinates", F.col("user.id").alias("user_id"),
         F.col("user.statuses_count").alias("statuses"))
     point = F.col("coordinates.lon").between(-180, 180) & F.col("coordinates.lat").between(-90, 90)
@@ -45,6 +54,4 @@ def check_curated_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = by_id.groupBy(F.col("id").alias("again")).agg(F.sum("posts").alias("copies")).where("copies > 1")
     marked = by_id.join(repeated, F.col("id") == F.col("again"), "left").withColumn(
         "repeated_id", F.when(F.col("again").isNotNull(), F.col("posts")).otherwise(F.lit(0)))
-    names = [*rules, "repeated_id"]
-    days = marked.groupBy("CreatedDate").agg(F.sum("posts").alias("posts"), *[F.sum(n).alias(n) for n in names])
-    return days.unpivot(["CreatedDate", "posts"], names, "rule", "broken").select("CreatedDate", "rule", "posts", "broken")
+    return marked.groupBy("CreatedDate").agg(F.sum("posts").alias("posts"), *[F.sum(n).alias(n) for n in QUALITY_RULES])

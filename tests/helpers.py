@@ -1,10 +1,10 @@
 import datetime as dt
 import math
 
-from postlake.plans import csv_exports, curated, feed, jobs, language, layout, rawzone, specs
+from postlake.plans import csv_exports, curated, feed, jobs, language, layout, rawzone, specs, trends
 from postlake.streaming import feed_jobs
 
-QUERY_MODULES = (curated, specs, feed, rawzone, jobs, layout, csv_exports, language, feed_jobs)
+QUERY_MODULES = (curated, specs, feed, rawzone, jobs, layout, csv_exports, language, feed_jobs, trends)
 
 
 def query_function(name):

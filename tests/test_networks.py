@@ -49,3 +49,28 @@ def test_author_influence_solves_the_rank_equations(spark, tmp_path):
     for a, i in at.items():
         assert abs(got[a]["rank"] - want[i]) <= 1e-4 * want[i]
         assert got[a]["pointed_by"] == sum(b == a for _, b in posts)
+
+
+def test_repost_cascades_equal_a_search_from_each_original(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    # Random links with circles and ids of several versions, a long chain, a post that reposts itself, and rows without ids.
+    links = [(int(a), int(b)) for a, b in rng.integers(1, 60, (55, 2))] + [(i, i - 1) for i in range(101, 140)] + [(200, 200), (None, 5), (201, None)]
+    rows = [(a, b, (int(rng.integers(1, 6)),) if i % 4 else None) for i, (a, b) in enumerate(links)]
+    rows += rows[:9] + [(101, None, (77,))]
+    spark.createDataFrame(rows, "id bigint, reposted_status_id bigint, user struct<id:bigint>").write.parquet(f"{tmp_path}/posts.parquet")
+    got = {r["original_id"]: tuple(r)[1:] for r in networks.repost_cascades(spark, str(tmp_path)).collect()}
+    above: dict[int, set] = {}
+    for a, b in links:
+        if a is not None and b is not None:
+            above.setdefault(b, set()).add(a)
+    inner = {a for a, b in links if b is not None}
+    want = {}
+    for original in set(above) - inner:
+        steps, frontier = {original: 0}, [original]
+        while frontier:
+            frontier = sorted({a for x in frontier for a in above.get(x, ()) if a not in steps})
+            steps |= {a: max(steps.values()) + 1 for a in frontier}
+        steps.pop(original)
+        authors = {u[0] for a, _, u in rows if a in steps and u}
+        want[original] = (len(steps), sum(n == 1 for n in steps.values()), max(steps.values()), len(authors))
+    assert got == want and got[100][:3] == (39, 1, 39)
