@@ -25,7 +25,7 @@ def author_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("last", "location"))["location"].alias("last_location")).where("locations > 1"))
 
 
-QUALITY_RULES = ("no_date", "no_author", "no_text", "negative_count", "bad_point", "repeated_id")
+QUALITY_RULES = ("no_date", "no_author", "no_text", "repeated_id", "negative_count", "bad_point")
 
 
 def check_curated_quality(spark: SparkSession, data_dir: str) -> DataFrame:
