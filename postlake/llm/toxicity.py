@@ -20,6 +20,7 @@ WORD = re.compile(r"[^\W_]+")
 STEM = "*"  # marks a lexicon entry that any ending may follow
 STEM_LENGTHS = range(4, 8)
 FUZZY_FROM = 5  # shorter terms must match exactly
+LEAST_BYTES = 3  # of a term: three Latin letters, or one Chinese character
 QUOTES = set("\"'«»„“”‘’`")
 # Words that report what somebody else said, in the languages the corpus has most of.
 REPORTING = {"said", "says", "called", "wrote", "quote", "quoted", "sagte", "nannte", "schrieb", "dit", "appelé", "écrit",
@@ -131,7 +132,7 @@ class Lexicon:
         head = lower[start] << 8 | lower[start + 1]
         last = np.maximum(end, start + 3)
         tail = lower[last - 3] << 16 | lower[last - 2] << 8 | lower[last - 1]
-        return (end - start >= 3) & (np.isin(head, list(heads)) | np.isin(tail, list(tails)))
+        return (end - start >= LEAST_BYTES) & (np.isin(head, list(heads)) | np.isin(tail, list(tails)))
 
 
 def mark_role(text: str, at: int) -> str | None:
@@ -216,7 +217,7 @@ def learn_lexicon(sample: DataFrame, least_documents: int = 5, odds: float = 20.
     of them share.
     """
     def terms(text: str) -> set[str]:
-        words = {w for w in WORD.findall(text.lower()) if len(w) >= 4}
+        words = {w for w in WORD.findall(text.lower()) if len(w.encode()) >= LEAST_BYTES}
         return words | {w[:n] + STEM for w in words for n in STEM_LENGTHS if len(w) >= n}
 
     def keyed(batches):

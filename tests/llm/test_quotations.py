@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from postlake.llm.toxicity import Lexicon, is_quoted
+from postlake.llm.toxicity import Lexicon, find_terms, is_quoted, learn_lexicon
 
 
 @pytest.mark.parametrize("text,quoted", [
@@ -39,3 +40,15 @@ def test_automaton_agrees_with_edit_distance():
         word = "".join(word)
         nearest = min(distance(word, t) for t in terms)
         assert lexicon.match(word) == (nearest if nearest <= 1 else None), word
+
+
+def test_short_terms_are_learned_and_found_exactly(spark):
+    """Made-up terms of three letters and of one or two characters."""
+    short = ["zog", "坏人", "坏"]
+    toxic = [(1, f"one{i} {short[i % 3]} two{i} three{i} four{i} five{i}") for i in range(60)]
+    clean = [(0, f"one{i} dog two{i} three{i} four{i} five{i}") for i in range(60, 260)]
+    terms = learn_lexicon(spark.createDataFrame(toxic + clean, "label int, text string"))
+    assert set(short) <= set(terms)
+    data = np.frombuffer("A ZOG, zo dog zogs; 坏人 坏 好人".encode(), np.uint8)
+    _, start, end, edits = find_terms(Lexicon(short), data, np.array([0, len(data)]), {})
+    assert [data[a:b].tobytes().decode() for a, b in zip(start, end)] == ["ZOG", "坏人", "坏"] and not edits.any()
