@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from postlake.session import scratch_path, stored
 
+LINKS_PER_PART = 500_000
+
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 60) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges``; the
@@ -88,11 +90,16 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     what it last received, and its rank is all it ever held, scaled to a sum
     of 1.  When no node receives more than ``tolerance`` in a step, what is
     still to come changes no rank by a larger share than that.
+
+    The links stay where they are, dealt out by ``a``, and every step moves
+    only what nodes pass on.  No step is broadcast: a table sent through the
+    driver some seventy times would add up.
     """
     spark = nodes.sparkSession
     totals = links.groupBy(F.col("a").alias("_a")).agg(F.sum("w").alias("_total"))
     shares = stored(links.join(totals, F.col("a") == F.col("_a"))
                     .select("a", "b", (F.col("w") * damping / F.col("_total")).alias("share")), "rank-shares")
+    shares = shares.repartition(max(spark.sparkContext.defaultParallelism, shares.count() // LINKS_PER_PART), "a").persist()
     root = scratch_path(spark, "rank")
     nodes.select("node", F.lit(1.0).alias("part")).write.parquet(f"{root}/step=0")
     step, largest = 0, 1.0
@@ -100,10 +107,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         last = spark.read.parquet(f"{root}/step={step}")
         step += 1
         received = Observation()
-        (shares.join(last, F.col("a") == F.col("node")).groupBy(F.col("b").alias("node"))
+        (shares.join(last.hint("shuffle_hash"), F.col("a") == F.col("node")).groupBy(F.col("b").alias("node"))
          .agg(F.sum(F.col("part") * F.col("share")).alias("part"))
          .observe(received, F.max("part").alias("largest")).write.parquet(f"{root}/step={step}"))
         largest = received.get["largest"] or 0.0
+    shares.unpersist()
     held = stored(spark.read.parquet(root).groupBy("node").agg(F.sum("part").alias("held")), "rank-held")
     total = held.agg(F.sum("held")).first()[0]
     return held.select("node", (F.col("held") / F.lit(total)).alias("rank"))

@@ -1,7 +1,9 @@
 """Threads and author ranks on rows made up for the tests."""
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 
+from postlake.operators.graph import page_rank
 from postlake.plans import networks
 
 POSTS = ("id bigint, in_reply_to_status_id bigint, in_reply_to_user_id bigint, user struct<id:bigint>, "
@@ -51,6 +53,18 @@ def test_author_influence_solves_the_rank_equations(spark, tmp_path):
         assert got[a]["pointed_by"] == sum(b == a for _, b in posts)
 
 
+def test_page_rank_sends_no_step_through_the_driver(spark, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString()) if "/step=" in path else None, write(self, path, *a, **b))[1])
+    nodes = spark.range(1, 5).withColumnRenamed("id", "node")
+    links = spark.createDataFrame([(1, 2, 1), (2, 3, 2), (3, 1, 1), (4, 1, 1)], "a bigint, b bigint, w bigint")
+    ranks = {r["node"]: r["rank"] for r in page_rank(nodes, links).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and min(ranks, key=ranks.get) == 4
+    assert len(plans) > 10 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_repost_cascades_equal_a_search_from_each_original(spark, tmp_path):
     rng = np.random.default_rng(5)
     # Random links with circles and ids of several versions, a long chain, a post that reposts itself, and rows without ids.
