@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from postlake.plans import curated, language
+from postlake.plans import curated, jobs, language
 from postlake.plans.curate import CurateJob
 from postlake.streaming.capture import run_capture
 
@@ -219,3 +219,19 @@ def test_cap_files_per_partition_bounds(spark, sf001):
     assert rows and all(1 <= r["files"] <= 3 for r in rows)
     assert sum(r["rows"] for r in rows) == spark.read.parquet(os.path.join(sf001, "posts.parquet")).count()
     assert len({r["CreatedDate"] for r in rows}) == len(rows)
+
+
+def test_daily_runs_read_the_files_of_their_day_only(spark, tmp_path):
+    # Made-up lines of two days, all in one file of the table.
+    feed = [(f"raw/2024-03-{14 + i % 2}/a.json", f'{{"id": {i}}}') for i in range(400)]
+    spark.createDataFrame(feed, "path string, value string").coalesce(1).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    listing = [(k, path, 9, dt.datetime(2024, 3, 16)) for k, path in enumerate(sorted({path for path, _ in feed}))]
+    spark.createDataFrame(listing, "file_id bigint, path string, size_bytes bigint, modified_at timestamp").write.parquet(f"{tmp_path}/raw_files.parquet")
+    lines, files, days = jobs.files_by_day(spark, str(tmp_path))
+    assert days == [dt.date(2024, 3, 14), dt.date(2024, 3, 15)]
+    for k, day in enumerate(days):
+        today, listed = jobs.of_day(day, lines, files)
+        assert sorted(map(tuple, today.collect())) == sorted(feed[k::2]) and listed.count() == 1
+        read = [r[0] for r in today.select(F.input_file_name()).distinct().collect()]
+        assert all(f"folder_date={day}" in f for f in read) and len(read) == spark.sparkContext.defaultParallelism
+        assert "PartitionFilters: [isnotnull(folder_date" in today._jdf.queryExecution().executedPlan().toString()
