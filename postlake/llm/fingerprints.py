@@ -20,7 +20,7 @@ DIGITS = 32  # sampled positions in each doubling of a walk
 SHIFT = 9
 PERIOD = 1 << SHIFT  # steps after which the coins of a walk repeat
 CONTEXT = 6  # characters that decide a digit
-PIECE = 4_000_000  # characters held at a time
+PIECE = 2_000_000  # characters held at a time
 FEW = 40  # texts that are walked one by one
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 HEX = np.frombuffer(b"0123456789abcdef", np.uint8)

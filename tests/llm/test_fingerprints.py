@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlake.llm import fingerprints as fp
+from postlake.llm.common import small_batches
 
 
 def walked(text):
@@ -72,3 +74,16 @@ def test_near_copies_are_grouped(spark, tile_rows):
     want = {i: i for i in range(28)} | {100 + i: i for i in range(16)} | {200 + i: 0 for i in range(11)} | {300: 5, None: 6, 301: 301, 302: 301}
     assert len(got) == len(rows) and {r["doc_id"]: r["copy_of"] for r in got} == want
     assert fp.near_copies(prints.limit(0)).collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def sizes():
+        counted = spark.range(0, 2500, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n bigint")
+        return [r["n"] for r in counted.collect()]
+
+    with small_batches(spark):
+        assert sizes() == [1000, 1000, 500]
+    assert spark.conf.get(key) == before and sizes() == [2500]
