@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from postlake.plans import summary
-from postlake.plans.curate import CurateJob, whole_listing
+from postlake.plans.curate import DYNAMIC, CurateJob, whole_listing
+from postlake.sinks.files import write_partitioned
 
 
 def _line(i, day, author=None):
@@ -48,3 +49,18 @@ def test_summary_after_daily_runs(spark, tmp_path):
     spark.createDataFrame([], "path string").write.parquet(f"{tmp_path}/bookmarks.parquet")
     got = {tuple(r) for r in summary.refresh_daily_summary(spark, str(tmp_path)).collect()}
     assert got == {(dt.date(2024, 3, 13), 2, 2, 1, dt.date(2024, 3, 15)), (dt.date(2024, 3, 15), 1, 1, 1, dt.date(2024, 3, 15))}
+
+
+def test_a_refresh_counts_new_rows_only(spark, tmp_path):
+    job = CurateJob(spark, f"{tmp_path}/out", f"{tmp_path}/progress", "t_summary_new")
+    for k, values in enumerate(([_line(1, 1, 7), _line(2, 1, 8), _line(3, 1)], [_line(1, 1, 7), _line(4, 1, 7)], [_line(4, 1, 9)])):
+        lines = spark.createDataFrame([(f"{k}.json", v) for v in values], "path string, value string")
+        job.run(lines, whole_listing(lines))
+        if k != 1:  # the last refresh takes in two runs
+            summary.refresh_summary(job, f"{tmp_path}/days")
+        if k == 0:
+            # Marks the known counts, which a count of the whole day would replace.
+            marked = spark.createDataFrame([(1003, 1003, 1002, 1, dt.date(2024, 3, 1))], summary.SUMMARY_DAYS)
+            write_partitioned(marked, f"{tmp_path}/days", ["CreatedDate"], mode="overwrite", options=DYNAMIC)
+            spark.catalog.refreshTable("t_summary_new_days")
+    assert _days(spark, "t_summary_new_days") == {1: (1006, 1004, 1003, 3)}
