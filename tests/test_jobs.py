@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from postlake.plans import curated, jobs, language
 from postlake.plans.curate import CurateJob
+from postlake.sources.listing import path_ranges
 from postlake.streaming.capture import run_capture
 
 LISTING = "path string, size_bytes bigint, modified_at timestamp, file_id bigint"
@@ -235,3 +236,16 @@ def test_daily_runs_read_the_files_of_their_day_only(spark, tmp_path):
         read = [r[0] for r in today.select(F.input_file_name()).distinct().collect()]
         assert all(f"folder_date={day}" in f for f in read) and len(read) == spark.sparkContext.defaultParallelism
         assert "PartitionFilters: [isnotnull(folder_date" in today._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_run_over_new_files_only_needs_no_path_ranges(spark, tmp_path, monkeypatch):
+    from postlake.plans import curate
+
+    asked = []
+    monkeypatch.setattr(curate, "path_ranges", lambda *args: asked.append(args) or path_ranges(*args))
+    lines = _lines(spark, [(f"{name}.json", f'{{"id": {k}}}') for k, name in enumerate("abc")])
+    listing = spark.createDataFrame([(f"{name}.json", 1, None, k) for k, name in enumerate("abc")] + [("_SUCCESS", 0, None, 9)], LISTING)
+    job = CurateJob(spark, f"{tmp_path}/out", f"{tmp_path}/progress", "t_new_only")
+    assert job.run(lines, listing.where("path in ('b.json', '_SUCCESS')")).written == 1 and not asked
+    assert job.run(lines, listing).written == 2 and len(asked) == 1  # b.json lies between the new files
+    assert sorted(r["id"] for r in spark.table("t_new_only").collect()) == [0, 1, 2]
