@@ -60,6 +60,20 @@ def test_compaction_merges_files_and_repeats(spark, tmp_path):
         assert all("CreatedDate=2024-03-14" in f for f in table.inputFiles())
 
 
+def test_run_numbers_and_table_folders_need_no_jobs(spark, tmp_path):
+    job = CurateJob(spark, f"{tmp_path}/out", f"{tmp_path}/progress", "t_numbers")
+    assert job.next_run_id() == 1
+    for k in range(2):
+        lines = spark.createDataFrame([(f"{k}.json", _post(k))], "path string, value string")
+        job.run(lines, whole_listing(lines))
+    spark.sparkContext.setJobGroup(str(tmp_path), "lookups")
+    try:
+        assert job.next_run_id() == 3 and job.out_root.endswith("/out")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_formats_keep_every_value(spark, tmp_path):
     _feed(spark, tmp_path, [_post(1, lang='""'), _post(2, lang="null"), _post(3, lang='"en"'), _post(3, lang='"en"'), '{"delete": {}}', "{broken"])
     body = f'id,created_at,text,lang,screen_name,location\n1,{DAY},"a ""b""\nc",,x,y\n1,{DAY},"a ""b""\nc",,x,y\nbad,no date,t,de,x,y\n'
